@@ -6,14 +6,17 @@ from pyspark.sql import Column, functions as F
 
 
 def mode_with_nulls(col: Column | str) -> Column:
-    """Most frequent value, null counting as a value; a tie goes to the smallest non-null value.
+    """Most frequent value of a text column, null counting as a value; a tie goes to the smallest non-null value.
 
-    The vote is taken over ``(is_null, value)`` pairs with a deterministic tie break on the
-    smallest pair, so a non-null value beats null on a tie and null wins only with a strict
-    majority. ``mode`` keeps a partial map per group, so it aggregates map-side before the shuffle.
+    Each value votes as the key ``"0" + value`` and null as ``"1"``; the deterministic tie break of
+    ``mode`` takes the smallest key, so a non-null value beats null on a tie and null wins only with
+    a strict majority. Plain text keys count correctly across partial merges (struct keys were seen
+    to miscount). ``mode`` keeps a partial map per group, so it aggregates map-side before the shuffle.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.mode(F.struct(c.isNull().alias("is_null"), c.alias("value")), True)["value"]
+    key = F.when(c.isNull(), F.lit("1")).otherwise(F.concat(F.lit("0"), c.cast("string")))
+    winner = F.mode(key, True)
+    return F.when(winner != F.lit("1"), F.substring(winner, 2, 1 << 30))
 
 
 def nan_to_null(col: Column | str) -> Column:

@@ -38,21 +38,26 @@ def parse_headcount(text: Column) -> Column:
     return F.when(trimmed.rlike(_NUMBER), trimmed.try_cast("double"))
 
 
+def classify_members(first_copies: DataFrame) -> DataFrame:
+    """Add ``source_tag`` and ``reason`` (null when accepted) to one parsed row per member."""
+    bad_date = F.exists("records", lambda r: _kept(r) & ~_dates_valid(r))
+    reason = F.when(~F.col("parsed"), F.lit("not_xml")).when(bad_date, F.lit("bad_date"))
+    return first_copies.select("archive", "member", "received_at", source_tag(F.col("archive")).alias("source_tag"),
+                               reason.alias("reason"), "error", "records")
+
+
 def member_outcomes(members: DataFrame) -> DataFrame:
     """One row per distinct member: origin, ``source_tag``, ``reason`` (null when accepted) and records.
 
     Members are parsed where they lie and only the compact parsed rows are shuffled to drop repeat
-    deliveries, so bodies never cross the network.
+    deliveries (the first received copy is kept), so bodies never cross the network.
     """
     parsed = parse_members(members)
     first = (parsed.groupBy("archive", "member")
              .agg(F.min("received_at").alias("received_at"),
                   F.min_by(F.struct("parsed", "error", "records"), "received_at").alias("m"))
              .select("archive", "member", "received_at", "m.parsed", "m.error", "m.records"))
-    bad_date = F.exists("records", lambda r: _kept(r) & ~_dates_valid(r))
-    reason = F.when(~F.col("parsed"), F.lit("not_xml")).when(bad_date, F.lit("bad_date"))
-    return first.select("archive", "member", "received_at", source_tag(F.col("archive")).alias("source_tag"),
-                        reason.alias("reason"), "error", "records")
+    return classify_members(first)
 
 
 def _typed(record: Column, wide: bool) -> list[Column]:
@@ -100,7 +105,7 @@ def normalize_records(outcomes: DataFrame) -> DataFrame:
 def rejects(outcomes: DataFrame) -> DataFrame:
     """Rejected members with the kind of failure and the parser message."""
     return (outcomes.where(F.col("reason").isNotNull())
-            .select("archive", "member", "reason", "error", "received_at"))
+            .select("archive", "member", "reason", "error", "received_at", "source_tag"))
 
 
 def archive_summary(outcomes: DataFrame) -> DataFrame:
