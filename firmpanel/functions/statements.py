@@ -9,10 +9,11 @@ def in_cohort() -> Column:
     """Analysis cohort: id present (empty text kept), obliged to file, non-financial, not exempt.
 
     A null in any of the four columns drops the row; the exemption text must be exactly ``none``.
+    The rule is a plain conjunction (null where a term is null, which a filter treats as false), so
+    every term is pushed down to the Parquet reader.
     """
-    rule = (F.col("inn").isNotNull() & (F.col("eligible") == 1) & (F.col("financial") == 0)
+    return (F.col("inn").isNotNull() & (F.col("eligible") == 1) & (F.col("financial") == 0)
             & (F.col("exemption_criteria") == F.lit("none")))
-    return F.coalesce(rule, F.lit(False))
 
 
 def safe_ratio(numerator: Column, denominator: Column) -> Column:

@@ -116,7 +116,7 @@ def statements_year_summary(statements: DataFrame) -> DataFrame:
     filer = F.when(F.col("inn") != "", F.col("inn"))
     return statements.groupBy("year").agg(
         F.count("*").alias("statements"), F.count_distinct(filer).alias("firms"),
-        F.sum(in_cohort().cast("int")).cast("bigint").alias("cohort_rows"),
+        F.sum(F.when(in_cohort(), 1).otherwise(0)).cast("bigint").alias("cohort_rows"),
         F.sum("line_1600").alias("total_assets"), F.sum("line_2110").alias("total_revenue"))
 
 
