@@ -11,9 +11,12 @@ def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Write ``df`` under ``path``, replacing only the partitions ``df`` has rows for.
 
     Dynamic partition overwrite leaves every other partition, and a target with no new rows,
-    untouched; re-running the same job gives the same dataset.
+    untouched; re-running the same job gives the same dataset. The ``rebalance`` hint lets adaptive
+    execution gather each output partition's rows into a few tasks of the advisory size (splitting
+    a large partition, merging small ones), so each folder gets a few well-sized files rather than
+    one file per upstream task.
     """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
 

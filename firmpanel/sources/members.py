@@ -60,6 +60,15 @@ def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def parse_members(members: DataFrame) -> DataFrame:
-    """One row per input member row: origin columns, ``parsed``, ``error`` and raw ``records``."""
-    return (members.select("archive", "member", F.col("received_at").cast("timestamp_ntz"), "body")
-            .mapInArrow(_parse_batches, PARSED_MEMBER_SCHEMA))
+    """One row per input member row: origin columns, ``parsed``, ``error`` and raw ``records``.
+
+    Members are parsed where they are read. Only when the input has fewer splits than the cluster
+    has cores (a single small file, say) are they first spread over tasks by ``(archive, member)``;
+    a large input is never shuffled before parsing.
+    """
+    rows = members.select("archive", "member", F.col("received_at").cast("timestamp_ntz"), "body")
+    if not rows.isStreaming:
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        if rows.rdd.getNumPartitions() < cores:
+            rows = rows.repartition(cores, "archive", "member")
+    return rows.mapInArrow(_parse_batches, PARSED_MEMBER_SCHEMA)
