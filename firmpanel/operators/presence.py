@@ -30,9 +30,10 @@ def entries_exits(rows: DataFrame) -> DataFrame:
     m = month_index()
     firms = rows.groupBy("year", "month").agg(F.count_distinct("inn").alias("firms"))
     span = rows.groupBy("inn").agg(F.min(m).alias("first"), F.max(m).alias("last"))
-    entries = span.groupBy(F.col("first").alias("m")).agg(F.count("*").alias("entries"))
-    exits = span.groupBy(F.col("last").alias("m")).agg(F.count("*").alias("exits"))
-    moves = entries.join(exits, "m", "full")
+    ends = span.select(F.explode(F.array(
+        F.struct(F.col("first").alias("m"), F.lit(1).alias("entry"), F.lit(0).alias("exit")),
+        F.struct(F.col("last").alias("m"), F.lit(0).alias("entry"), F.lit(1).alias("exit")))).alias("e"))
+    moves = ends.groupBy("e.m").agg(F.sum("e.entry").alias("entries"), F.sum("e.exit").alias("exits"))
     return (firms.withColumn("m", m).join(moves, "m", "left")
             .select("year", "month", F.col("firms").cast("bigint"),
                     F.coalesce("entries", F.lit(0)).cast("bigint").alias("entries"),

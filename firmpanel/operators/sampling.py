@@ -9,6 +9,7 @@ the group however large the group is.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
@@ -30,25 +31,24 @@ def _join_on_groups(left: DataFrame, right: DataFrame, groups: list[str]) -> Dat
     return left.join(renamed, cond).drop(*[f"_r_{g}" for g in groups])
 
 
-def smallest_per_group(items: DataFrame, groups: list[str], order: str, keep: str, tie: str) -> DataFrame:
-    """Rows of ``items`` whose ``(order, tie)`` is among the ``keep`` smallest of their group.
+def smallest_per_group(items: DataFrame, groups: list[str], order: str, tie: str,
+                       keep: Callable[[Column], Column]) -> DataFrame:
+    """Rows of ``items`` whose ``(order, tie)`` is among the ``keep(n)`` smallest of their group of ``n``.
 
-    ``keep`` is a column holding each group's count to take (the same on every row of a group).
+    Per-bucket counts give each group's size and the cut; one window, partitioned by group and
+    bucket, ranks rows so that whole buckets below the cut pass and the straddling bucket is cut.
     """
     items = items.withColumn("_b", F.shiftright(F.col(order), _BUCKET_SHIFT))
-    per_bucket = items.groupBy(*groups, "_b").agg(F.count("*").alias("_c"), F.first(keep).alias("_k"))
-    w = Window.partitionBy(*groups).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    plan = (per_bucket.withColumn("_cum", F.sum("_c").over(w))
-            .withColumn("_need", F.col("_k") - (F.col("_cum") - F.col("_c")))
+    per_bucket = items.groupBy(*groups, "_b").agg(F.count("*").alias("_c"))
+    by_group = Window.partitionBy(*groups)
+    running = by_group.orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    plan = (per_bucket.withColumn("_k", keep(F.sum("_c").over(by_group)))
+            .withColumn("_need", F.col("_k") - (F.sum("_c").over(running) - F.col("_c")))
             .where(F.col("_need") > 0)
-            .select(*groups, F.col("_b").alias("_pb"),
-                    F.when(F.col("_cum") <= F.col("_k"), F.lit(None)).otherwise(F.col("_need")).alias("_need")))
+            .select(*groups, F.col("_b").alias("_pb"), "_need"))
     chosen = _join_on_groups(items, plan, groups).where(F.col("_b") == F.col("_pb")).drop("_pb")
-    whole = chosen.where(F.col("_need").isNull())
-    part = chosen.where(F.col("_need").isNotNull())
     rank = F.row_number().over(Window.partitionBy(*groups, "_b").orderBy(order, tie))
-    part = part.withColumn("_r", rank).where(F.col("_r") <= F.col("_need")).drop("_r")
-    return whole.unionByName(part).drop("_b", "_need")
+    return chosen.withColumn("_r", rank).where(F.col("_r") <= F.col("_need")).drop("_b", "_need", "_r")
 
 
 def firm_lookup(rows: DataFrame, inn: str, year: int) -> DataFrame:
@@ -58,9 +58,8 @@ def firm_lookup(rows: DataFrame, inn: str, year: int) -> DataFrame:
 
 def sample_firms(rows: DataFrame, year: int, n: int, seed: int = 0) -> DataFrame:
     """``min(n, firms)`` distinct firms present in ``year``, repeatable for a given seed."""
-    firms = (rows.where(F.col("year") == int(year)).select("year", "inn").distinct()
-             .withColumn("_h", seeded_hash(seed)).withColumn("_k", F.lit(int(n))))
-    return smallest_per_group(firms, ["year"], "_h", "_k", "inn").select("inn")
+    firms = rows.where(F.col("year") == int(year)).select("year", "inn").distinct().withColumn("_h", seeded_hash(seed))
+    return smallest_per_group(firms, ["year"], "_h", "inn", lambda size: F.lit(int(n))).select("inn")
 
 
 def stratified_firm_sample(rows: DataFrame, fraction: float, seed: int = 0) -> DataFrame:
@@ -72,7 +71,8 @@ def stratified_firm_sample(rows: DataFrame, fraction: float, seed: int = 0) -> D
         raise ValueError("fraction must lie between 0 and 1")
     groups = ["year", "region"]
     firms = rows.select(*groups, "inn").distinct().withColumn("_h", seeded_hash(seed))
-    sizes = firms.groupBy(*groups).agg(
-        F.floor(F.lit(float(fraction)) * F.count("*") + F.lit(0.5)).cast("bigint").alias("_k"))
-    firms = _join_on_groups(firms, sizes, groups)
-    return smallest_per_group(firms, groups, "_h", "_k", "inn").select(*groups, "inn")
+
+    def keep(size: Column) -> Column:
+        return F.floor(F.lit(float(fraction)) * size + F.lit(0.5)).cast("bigint")
+
+    return smallest_per_group(firms, groups, "_h", "inn", keep).select(*groups, "inn")

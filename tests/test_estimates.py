@@ -45,8 +45,8 @@ def test_stratified_sample_takes_exact_counts(spark, data_root):
 
 def test_smallest_per_group_straddling_bucket(spark):
     items = spark.range(0, 5000).select(F.lit("g").alias("g"), F.col("id").cast("string").alias("inn"))
-    items = items.withColumn("_h", sampling.seeded_hash(3)).withColumn("_k", F.lit(2345))
-    got = {r.inn for r in sampling.smallest_per_group(items, ["g"], "_h", "_k", "inn").collect()}
+    items = items.withColumn("_h", sampling.seeded_hash(3))
+    got = {r.inn for r in sampling.smallest_per_group(items, ["g"], "_h", "inn", lambda n: F.lit(2345)).collect()}
     brute = {r.inn for r in items.orderBy("_h", "inn").limit(2345).collect()}
     assert got == brute
 
