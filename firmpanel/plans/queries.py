@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from firmpanel.operators import counts, linkage, panel, presence, quality, registry, sampling, statements
+from firmpanel.operators import counts, linkage, models, panel, presence, quality, registry, sampling, statements
 from firmpanel.plans import jobs
 from firmpanel.plans.upsert import upsert_by_archive
 from firmpanel.schemas import SNAPSHOT_COLUMNS, SNAPSHOT_WIDE
@@ -307,6 +307,16 @@ def two_way_demeaned_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return statements.two_way_demeaned_panel(_statements(spark, data_dir))
 
 
+def dissolution_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cohort firm-year's fitted risk of dissolution within two years."""
+    return models.dissolution_risk(_statements(spark, data_dir), 2)[0]
+
+
+def firm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cohort firms grouped into five clusters of similar financial structure."""
+    return models.firm_clusters(_statements(spark, data_dir), 5)[0]
+
+
 # Register and statements together
 
 def okved_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
