@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, functions as F
 from firmpanel.functions.aggregates import month_index
 from firmpanel.functions.statements import in_cohort, stability_ratios
 from firmpanel.operators.panel import FIRM_YEAR_SQL
+from firmpanel.schemas import STATEMENT_LINES
 
 
 def okved_mismatch(firm_years: DataFrame, statements: DataFrame) -> DataFrame:
@@ -51,9 +52,14 @@ def exit_vs_dissolution(snapshots: DataFrame, statements: DataFrame) -> DataFram
 
 
 def firm_year_with_statements(firm_years: DataFrame, statements: DataFrame) -> DataFrame:
-    """Firm-year rows joined to the cohort statements of the same exact ``inn`` and year."""
-    cohort = statements.where(in_cohort())
-    return firm_years.join(cohort.drop("region"), ["inn", "year"])
+    """Firm-year rows joined to the cohort statements of the same exact ``inn`` and year.
+
+    One row per cohort statement whose firm-year is in the register: the firm-year columns, then
+    the statement's 43 lines. Both sides are clustered on ``(inn, year)``; the firm-year side comes
+    out of its aggregate already partitioned that way.
+    """
+    cohort = statements.where(in_cohort()).select("inn", "year", *STATEMENT_LINES)
+    return firm_years.join(cohort, ["inn", "year"])
 
 
 def stability_by_category(firm_years: DataFrame, statements: DataFrame) -> DataFrame:
@@ -111,3 +117,11 @@ SELECT year, prefer_category, CAST(count(DISTINCT inn) AS BIGINT) AS firms, medi
        median(r) AS roa_median
 FROM j GROUP BY year, prefer_category
 """
+
+# DuckDB SQL over both tables: firm-years joined to their cohort statements.
+FIRM_YEAR_WITH_STATEMENTS_SQL = f"""
+WITH f AS ({FIRM_YEAR_SQL})
+SELECT f.*, {", ".join("s." + c for c in STATEMENT_LINES)}
+FROM f JOIN fin_statements s ON s.inn = f.inn AND s.year = f.year
+WHERE s.inn IS NOT NULL AND s.eligible = 1 AND s.financial = 0 AND s.exemption_criteria = 'none'
+"""

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from firmpanel.functions.aggregates import mode_with_nulls, nan_to_null
+from firmpanel.operators.quality import deduplicate
 from firmpanel.schemas import FIRM_YEAR_COLUMNS
 
 
@@ -49,16 +50,8 @@ def firm_year(snapshots: DataFrame) -> DataFrame:
 
 
 def firm_months(snapshots: DataFrame) -> DataFrame:
-    """One whole input row per ``(inn, year, month)``: the smallest copy, so reruns agree.
-
-    ``min`` of a struct of the other columns aggregates map-side, so repeated firm-months collapse
-    before the shuffle however many copies one key has.
-    """
-    keys = ["inn", "year", "month"]
-    rest = [c for c in snapshots.columns if c not in keys]
-    return (snapshots.groupBy(*keys).agg(F.min(F.struct(*rest)).alias("_row"))
-            .select(*[F.col(c) for c in keys], *[F.col(f"_row.{c}").alias(c) for c in rest])
-            .select(*snapshots.columns))
+    """One whole input row per ``(inn, year, month)``; see ``quality.deduplicate``."""
+    return deduplicate(snapshots, ["inn", "year", "month"])
 
 
 def firm_year_panel(snapshots: DataFrame) -> DataFrame:

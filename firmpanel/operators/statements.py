@@ -171,7 +171,8 @@ def two_way_demeaned_panel(statements: DataFrame) -> DataFrame:
     ``N_t`` counts firms in year ``t``, ``C_ts`` sums ``1 / n_i`` over firms present in both years and
     ``r_t`` sums the firm-demeaned returns of year ``t``. Spark computes ``N``, ``C`` and ``r`` in one
     aggregate of ``T`` rows; the driver solves the ``T x T`` system (its size is set by the number of
-    years, not by the data) and the residuals follow from a per-firm window.
+    years, not by the data) and the residuals follow from a per-firm window. The firm-year panel is
+    read three times, so it is checkpointed once to the shared checkpoint folder.
     """
     roa = safe_ratio(F.col("line_2400"), F.col("line_1600"))
     panel = (statements.where(in_cohort()).select("inn", "year", roa.alias("v"))
@@ -179,7 +180,7 @@ def two_way_demeaned_panel(statements: DataFrame) -> DataFrame:
     per_firm = Window.partitionBy("inn")
     panel = panel.select("inn", "year", "roa", F.count("*").over(per_firm).alias("n_i"),
                          F.avg("roa").over(per_firm).alias("mean_i"),
-                         F.collect_set("year").over(per_firm).alias("years_i"))
+                         F.collect_set("year").over(per_firm).alias("years_i")).checkpoint()
     years = sorted(r[0] for r in panel.select("year").distinct().collect())
     if not years:
         return panel.select("inn", "year", "roa", F.lit(0.0).alias("resid")).limit(0)

@@ -14,7 +14,7 @@ from firmpanel.plans import jobs
 from firmpanel.plans.upsert import upsert_by_archive
 from firmpanel.schemas import SNAPSHOT_COLUMNS, SNAPSHOT_WIDE
 from firmpanel.session import fresh_dir
-from firmpanel.sources.tables import read_table
+from firmpanel.sources.tables import read_declared, read_table
 from firmpanel.streaming import firm_year as firm_year_streaming
 from firmpanel.streaming import members as member_streaming
 
@@ -112,7 +112,7 @@ def conform_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def declared_schema_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The register under the declared twelve-column wide schema."""
-    return read_table(spark, data_dir, SNAPSHOTS, SNAPSHOT_WIDE).select(*SNAPSHOT_WIDE.fieldNames())
+    return read_declared(spark, data_dir, SNAPSHOTS, SNAPSHOT_WIDE)
 
 
 # DuckDB SQL over ``registry_snapshots``: the twelve wide columns in declared order.
@@ -334,6 +334,11 @@ def registry_exit_vs_dissolution(spark: SparkSession, data_dir: str) -> DataFram
     return linkage.exit_vs_dissolution(_snapshots(spark, data_dir), _statements(spark, data_dir))
 
 
+def firm_year_with_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Firm-years joined to the cohort statements of the same firm and year."""
+    return linkage.firm_year_with_statements(_firm_years(spark, data_dir), _statements(spark, data_dir))
+
+
 def stability_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median stability ratios per year and size category, firms in both datasets."""
     return linkage.stability_by_category(_firm_years(spark, data_dir), _statements(spark, data_dir))

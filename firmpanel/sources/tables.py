@@ -12,3 +12,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema: StructType
     """Read ``{data_dir}/{name}.parquet``; with ``schema``, absent columns read as null."""
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(os.path.join(data_dir, f"{name}.parquet"))
+
+
+def read_declared(spark: SparkSession, data_dir: str, name: str, schema: StructType,
+                  year: int | None = None) -> DataFrame:
+    """``name`` under a declared schema, its columns in declared order, optionally for one year.
+
+    Declared columns the files lack read as null; other file columns are not returned. The year
+    filter reaches the Parquet reader.
+    """
+    df = read_table(spark, data_dir, name, schema).select(*schema.fieldNames())
+    return df.where(df["year"] == int(year)) if year is not None else df

@@ -66,6 +66,9 @@ CASES = {
                            linkage.REGISTRY_STATEMENT_COVERAGE_SQL),
     "exit_vs_dissolution": (lambda s, d: linkage.exit_vs_dissolution(_snap(s, d), _stat(s, d)),
                             linkage.REGISTRY_EXIT_VS_DISSOLUTION_SQL),
+    "firm_year_with_statements": (lambda s, d: linkage.firm_year_with_statements(panel.firm_year(_snap(s, d)),
+                                                                              _stat(s, d)),
+                                  linkage.FIRM_YEAR_WITH_STATEMENTS_SQL),
     "stability_by_category": (lambda s, d: linkage.stability_by_category(panel.firm_year(_snap(s, d)), _stat(s, d)),
                               linkage.STABILITY_BY_CATEGORY_SQL),
 }
