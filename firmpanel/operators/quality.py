@@ -28,6 +28,19 @@ def repeated_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
             .where(F.col("copies") > 1))
 
 
+def with_group_size(rows: DataFrame, keys: list[str], name: str = "copies") -> DataFrame:
+    """Every row with the number of rows sharing its key, null keys grouping together.
+
+    The counts come from an aggregate joined back on the key rather than from a window, so a key
+    with a very large number of copies is counted map-side and its rows are split over tasks by
+    adaptive execution.
+    """
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias(name))
+    renamed = sizes.select(*[F.col(k).alias(f"_k_{k}") for k in keys], name)
+    cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys])
+    return rows.join(renamed, cond).drop(*[f"_k_{k}" for k in keys])
+
+
 def find_duplicates(rows: DataFrame, keys: list[str] | None = None,
                     years: list[int] | None = None) -> DataFrame:
     """Every row whose key occurs more than once, all copies, columns unchanged.

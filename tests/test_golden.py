@@ -71,3 +71,10 @@ def test_dedup_properties_on_the_odd_table(spark, data_root):
     assert survivors.count() == 0
     shuffled = quality.deduplicate(rows.repartition(7, "headcount"))
     assert sorted(map(str, shuffled.collect())) == sorted(map(str, clean.collect()))
+
+
+def test_group_size_on_every_row(spark):
+    from firmpanel.operators.quality import with_group_size
+    df = spark.createDataFrame([("A", 1), ("A", 1), ("B", 1), (None, 1), (None, 1)], "inn string, month int")
+    got = sorted((r.inn or "", r.copies) for r in with_group_size(df, ["inn", "month"]).collect())
+    assert got == [("", 2), ("", 2), ("A", 2), ("A", 2), ("B", 1)]
