@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 
-def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+def write_partitions(df: DataFrame, path: str, partition_by: list[str], rebalance: bool = True) -> None:
     """Write ``df`` under ``path``, replacing only the partitions ``df`` has rows for.
 
     Dynamic partition overwrite leaves every other partition, and a target with no new rows,
@@ -16,7 +16,8 @@ def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     a large partition, merging small ones), so each folder gets a few well-sized files rather than
     one file per upstream task.
     """
-    (df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    out = df.hint("rebalance", *partition_by) if rebalance else df
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
 
@@ -69,4 +70,4 @@ def merge_by_keys(spark: SparkSession, table: str, updates: DataFrame, keys: lis
     content.write.partitionBy(partition_col).parquet(stage)
     staged = spark.read.parquet(stage)
     staged = staged.select(*[c for c in content.columns])
-    write_partitions(staged, table, [partition_col])
+    write_partitions(staged, table, [partition_col], rebalance=False)

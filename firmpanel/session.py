@@ -9,7 +9,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are tuned for. Member bodies travel through Arrow batches, so a batch is kept
-# to a few records; AQE re-plans joins (runtime broadcast, skew split) and coalesces partitions.
+# to a few records (Spark also bounds a batch by spark.sql.execution.arrow.maxBytesPerBatch);
+# AQE re-plans joins (runtime broadcast, skew split) and coalesces partitions.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -19,6 +20,11 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.maxRecordsPerBatch": "64",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     "spark.ui.enabled": "false",
+    # Streaming state (one key per member seen, one buffer per firm-year) lives in RocksDB on local
+    # disk with changelog checkpoints, not in executor memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,4 +59,3 @@ def test_dedup_writes_only_requested_years(spark, data_root, tmp_path):
     written = spark.read.parquet(target)
     assert {r.year for r in written.select("year").distinct().collect()} == {2019, 2020}
     assert written.groupBy("year", "month", "inn").count().where("count > 1").count() == 0
-    assert dt.date  # the module is used by other tests of writes
