@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, functions as F
 from firmpanel.functions.aggregates import month_index
 from firmpanel.functions.statements import in_cohort, stability_ratios
 from firmpanel.operators.panel import FIRM_YEAR_SQL
+from firmpanel.operators.stats import wide_percentiles
 from firmpanel.schemas import STATEMENT_LINES
 
 
@@ -65,11 +66,15 @@ def firm_year_with_statements(firm_years: DataFrame, statements: DataFrame) -> D
 def stability_by_category(firm_years: DataFrame, statements: DataFrame) -> DataFrame:
     """Median equity ratio and return on assets per year and usual size category, firms in both datasets."""
     ratios = stability_ratios()
+    groups = ["year", "prefer_category"]
     joined = firm_year_with_statements(firm_years, statements).select(
-        "year", "prefer_category", "inn", ratios["equity_ratio"].alias("e"), ratios["roa"].alias("r"))
-    return joined.groupBy("year", "prefer_category").agg(
-        F.count_distinct("inn").cast("bigint").alias("firms"), F.median("e").alias("equity_median"),
-        F.median("r").alias("roa_median"))
+        *groups, "inn", ratios["equity_ratio"].alias("e"), ratios["roa"].alias("r"))
+    firms = joined.groupBy(*groups).agg(F.count_distinct("inn").cast("bigint").alias("firms"))
+    medians = wide_percentiles(joined, groups, {"e": "equity", "r": "roa"}, {0.5: "_median"})
+    renamed = medians.select(*[F.col(g).alias(f"_m_{g}") for g in groups], "equity_median", "roa_median")
+    cond = F.col("year").eqNullSafe(F.col("_m_year")) & F.col("prefer_category").eqNullSafe(F.col("_m_prefer_category"))
+    return (firms.join(renamed, cond, "left")
+            .select(*groups, "firms", "equity_median", "roa_median"))
 
 
 # DuckDB SQL over both tables: register industry differing from a statement industry.

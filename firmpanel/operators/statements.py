@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window, functions as F
 
 from firmpanel.functions.statements import in_cohort, safe_ratio, stability_ratios
+from firmpanel.operators.stats import group_percentiles, wide_percentiles
 from firmpanel.schemas import COHORT_COLUMNS
 
 RATIOS = ["equity_ratio", "current_ratio", "roa", "debt_ratio"]
@@ -75,27 +76,26 @@ def balanced_cohort_panel(statements: DataFrame, first_year: int = 2017, last_ye
 def winsorized_ratios(statements: DataFrame, lower: float = 0.01, upper: float = 0.99) -> DataFrame:
     """Cohort ratios clipped into each year's ``[lower, upper]`` percentiles (linear interpolation).
 
-    The bounds table has one row per year, a size fixed by the calendar, so it is broadcast.
+    The bounds are exact percentiles computed without gathering a year in one task; the bounds
+    table has one row per year, a size fixed by the calendar, so it is broadcast.
     """
     ratios = statement_ratios(statements)
-    bounds = ratios.groupBy("year").agg(*[
-        F.percentile(F.col(r), [lower, upper]).alias(f"_{r}") for r in RATIOS])
-    joined = ratios.join(F.broadcast(bounds), "year")
-    clipped = [F.least(F.greatest(F.col(r), F.col(f"_{r}")[0]), F.col(f"_{r}")[1]).alias(r) for r in RATIOS]
+    bounds = wide_percentiles(ratios, ["year"], {r: f"_{r}_" for r in RATIOS}, {lower: "lo", upper: "hi"})
+    joined = ratios.join(F.broadcast(bounds), "year", "left")
+    clipped = [F.least(F.greatest(F.col(r), F.col(f"_{r}_lo")), F.col(f"_{r}_hi")).alias(r) for r in RATIOS]
     return joined.select("year", "inn", *clipped)
 
 
 def ratio_percentiles_by_section(statements: DataFrame) -> DataFrame:
     """Exact quartiles of equity ratio and return on assets per year and industry section."""
     ratios = stability_ratios()
-    rows = statements.where(in_cohort()).select("year", "okved_section", ratios["equity_ratio"].alias("e"),
-                                                ratios["roa"].alias("r"))
-    q = [0.25, 0.5, 0.75]
-    out = rows.groupBy("year", "okved_section").agg(
-        F.count("r").alias("n"), F.percentile("e", q).alias("eq"), F.percentile("r", q).alias("rq"))
-    return out.select("year", "okved_section", F.col("n").cast("bigint"),
-                      *[F.col("eq")[i].alias(f"equity_p{int(p * 100)}") for i, p in enumerate(q)],
-                      *[F.col("rq")[i].alias(f"roa_p{int(p * 100)}") for i, p in enumerate(q)])
+    groups = ["year", "okved_section"]
+    rows = statements.where(in_cohort()).select(*groups, ratios["equity_ratio"].alias("e"), ratios["roa"].alias("r"))
+    counts = rows.groupBy(*groups).agg(F.count("r").alias("n"))
+    quartiles = wide_percentiles(rows, groups, {"e": "equity_p", "r": "roa_p"}, {0.25: "25", 0.5: "50", 0.75: "75"})
+    out = _join_null_safe(counts, quartiles, groups, "left")
+    return out.select(*groups, F.col("n").cast("bigint"),
+                      *[f"{m}_p{q}" for m in ("equity", "roa") for q in ("25", "50", "75")])
 
 
 def approx_ratio_percentiles(statements: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -140,27 +140,28 @@ def statement_outliers(statements: DataFrame, threshold: float = 5.0) -> DataFra
     """Cohort statements whose log revenue lies more than ``threshold`` robust z-scores from its group.
 
     Per year and section: median ``m`` of log revenue and median absolute deviation ``d``;
-    ``z = (x - m) / (1.4826 d)``, undefined when ``d`` is zero.
+    ``z = (x - m) / (1.4826 d)``, undefined when ``d`` is zero. Both medians are exact and
+    computed without gathering a group in one task.
     """
     groups = ["year", "okved_section"]
     rows = (statements.where(in_cohort() & (F.col("line_2110") > 0))
             .select("year", "inn", "okved_section", "line_2110", F.ln("line_2110").alias("x")))
-    med = rows.groupBy(*groups).agg(F.median("x").alias("m"))
-    with_m = _join_null_safe(rows, med, groups)
-    mad = with_m.groupBy(*groups).agg(F.median(F.abs(F.col("x") - F.col("m"))).alias("d"))
+    med = group_percentiles(rows, groups, ["x"], [0.5]).select(*groups, F.col("value").alias("m"))
+    with_m = _join_null_safe(rows, med, groups).withColumn("dev", F.abs(F.col("x") - F.col("m")))
+    mad = group_percentiles(with_m, groups, ["dev"], [0.5]).select(*groups, F.col("value").alias("d"))
     scored = _join_null_safe(with_m, mad, groups)
     z = F.when(F.col("d") != 0, (F.col("x") - F.col("m")) / (F.lit(1.4826) * F.col("d")))
     return (scored.select("year", "inn", "okved_section", "line_2110", z.alias("z"))
             .where(F.abs(F.col("z")) > threshold))
 
 
-def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
     cond = None
     for k in keys:
         term = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
         cond = term if cond is None else cond & term
-    return left.join(renamed, cond).drop(*[f"_r_{k}" for k in keys])
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
 def two_way_demeaned_panel(statements: DataFrame) -> DataFrame:
