@@ -25,7 +25,10 @@ def okved_mismatch(firm_years: DataFrame, statements: DataFrame) -> DataFrame:
 
 
 def statement_coverage(snapshots: DataFrame, statements: DataFrame) -> DataFrame:
-    """Per year: register firms, filers, firms in both, only in the register, only filing."""
+    """Per year of either table: register firms, filers, firms in both, only registered, only filing.
+
+    A year whose statements all lack an id still gets a row, with zero filers.
+    """
     reg = snapshots.select("year", "inn").distinct().withColumn("in_reg", F.lit(True))
     fil = (statements.where(F.col("inn").isNotNull() & (F.col("inn") != "")).select("year", "inn").distinct()
            .withColumn("in_fil", F.lit(True)))
@@ -35,9 +38,13 @@ def statement_coverage(snapshots: DataFrame, statements: DataFrame) -> DataFrame
     def count_if(cond):
         return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
 
-    return both.groupBy("year").agg(count_if(r).alias("registry_firms"), count_if(f).alias("filers"),
-                                    count_if(r & f).alias("both"), count_if(r & ~f).alias("registry_only"),
-                                    count_if(~r & f).alias("filers_only"))
+    per_year = both.groupBy("year").agg(count_if(r).alias("registry_firms"), count_if(f).alias("filers"),
+                                        count_if(r & f).alias("both"), count_if(r & ~f).alias("registry_only"),
+                                        count_if(~r & f).alias("filers_only"))
+    years = snapshots.select("year").union(statements.select("year")).distinct()
+    counts = ["registry_firms", "filers", "both", "registry_only", "filers_only"]
+    return (years.join(per_year, "year", "left")
+            .select("year", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts]))
 
 
 def exit_vs_dissolution(snapshots: DataFrame, statements: DataFrame) -> DataFrame:
@@ -91,13 +98,14 @@ REGISTRY_STATEMENT_COVERAGE_SQL = """
 WITH r AS (SELECT DISTINCT year, inn FROM registry_snapshots),
 f AS (SELECT DISTINCT year, inn FROM fin_statements WHERE inn IS NOT NULL AND inn <> ''),
 b AS (SELECT coalesce(r.year, f.year) AS year, r.inn IS NOT NULL AS in_r, f.inn IS NOT NULL AS in_f
-      FROM r FULL JOIN f ON r.year = f.year AND r.inn = f.inn)
-SELECT year, CAST(count(*) FILTER (WHERE in_r) AS BIGINT) AS registry_firms,
+      FROM r FULL JOIN f ON r.year = f.year AND r.inn = f.inn),
+y AS (SELECT year FROM registry_snapshots UNION SELECT year FROM fin_statements)
+SELECT y.year, CAST(count(*) FILTER (WHERE in_r) AS BIGINT) AS registry_firms,
        CAST(count(*) FILTER (WHERE in_f) AS BIGINT) AS filers,
        CAST(count(*) FILTER (WHERE in_r AND in_f) AS BIGINT) AS both,
        CAST(count(*) FILTER (WHERE in_r AND NOT in_f) AS BIGINT) AS registry_only,
        CAST(count(*) FILTER (WHERE in_f AND NOT in_r) AS BIGINT) AS filers_only
-FROM b GROUP BY year
+FROM y LEFT JOIN b USING (year) GROUP BY y.year
 """
 
 # DuckDB SQL over both tables: last register month against dissolution date.

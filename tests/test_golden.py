@@ -78,3 +78,13 @@ def test_group_size_on_every_row(spark):
     df = spark.createDataFrame([("A", 1), ("A", 1), ("B", 1), (None, 1), (None, 1)], "inn string, month int")
     got = sorted((r.inn or "", r.copies) for r in with_group_size(df, ["inn", "month"]).collect())
     assert got == [("", 2), ("", 2), ("A", 2), ("A", 2), ("B", 1)]
+
+
+def test_coverage_keeps_a_year_without_filers(spark, data_root):
+    from firmpanel.operators import linkage
+    from firmpanel.sources.tables import read_table
+    snaps = read_table(spark, f"{data_root}/sf0.001", "registry_snapshots")
+    st = read_table(spark, f"{data_root}/sf0.001", "fin_statements")
+    orphan = st.limit(1).selectExpr("1990 AS year", "CAST(NULL AS STRING) AS inn")
+    rows = {r.year: tuple(r)[1:] for r in linkage.statement_coverage(snaps, st.select("year", "inn").unionByName(orphan)).collect()}
+    assert rows[1990] == (0, 0, 0, 0, 0)
