@@ -171,7 +171,7 @@ def two_way_demeaned_panel(statements: DataFrame) -> DataFrame:
     effects solve a small linear system ``(diag(N) - C) b = r`` over the ``T`` years present, where
     ``N_t`` counts firms in year ``t``, ``C_ts`` sums ``1 / n_i`` over firms present in both years and
     ``r_t`` sums the firm-demeaned returns of year ``t``. Spark computes ``N``, ``C`` and ``r`` in one
-    aggregate of ``T`` rows; the driver solves the ``T x T`` system (its size is set by the number of
+    aggregate of ``T`` rows; the Spark driver solves the ``T x T`` system (its size is set by the number of
     years, not by the data) and the residuals follow from a per-firm window. The firm-year panel is
     read three times, so it is checkpointed once to the shared checkpoint folder.
     """

@@ -89,6 +89,7 @@ def test_wrapped_records_and_windows_1251(outcome):
 @pytest.mark.parametrize("body", [b"%PDF-1.4 made-up bytes", b"plain text readme", None])
 def test_not_xml_members_are_rejected(outcome, body):
     good = member_body(doc(inn="0200000003"))
+    # None stands for a member cut short on purpose: made-up XML truncated for the test.
     bad = body if body is not None else member_body(doc())[:-20]
     out = outcome(bad, good)
     assert [r[0] for r in _rows(out)] == ["0200000003"]
