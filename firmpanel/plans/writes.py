@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 
@@ -43,31 +41,33 @@ def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
 
 
 def merge_by_keys(spark: SparkSession, table: str, updates: DataFrame, keys: list[str],
-                  partition_col: str, staging_root: str, touched: DataFrame | None = None,
+                  partition_col: str, stage: str, touched: DataFrame | None = None,
                   parts: list | None = None) -> None:
     """Replace the rows of ``table`` whose ``keys`` appear in ``touched`` with ``updates``.
 
     ``touched`` (default: the keys of ``updates``) may name keys that have no update; their rows are
-    removed. Only partitions holding a touched key are rewritten. The new content of those
-    partitions is staged in a fresh folder first, because Spark cannot overwrite files it is
-    reading; the staged copy then replaces the partitions by dynamic overwrite. Running the same
-    merge twice leaves the same table. ``parts`` lists the touched partition values when the
-    caller knows them; otherwise they are collected (one value per partition, a small list).
+    removed. Only partitions holding a touched key are rewritten. Spark cannot overwrite files it
+    is reading, so the new content of those partitions is first written to ``stage`` and then
+    replaces the partitions by dynamic overwrite. ``stage`` should be fixed per logical batch: a
+    completed stage left by an interrupted run is reused as it is, so a replayed merge rewrites
+    the same content instead of recomputing it from a half-replaced table. ``parts`` lists the
+    touched partition values when the caller knows them; otherwise they are collected (one value
+    per partition, a small list).
     """
-    touched = touched if touched is not None else updates.select(*keys)
-    touched = touched.select(*keys).distinct()
-    if parts is None:
-        parts = [r[0] for r in touched.select(partition_col).distinct().collect()]
-    if not parts:
-        return
-    if path_exists(spark, table):
-        current = spark.read.parquet(table).where(F.col(partition_col).isin(parts))
-        kept = current.join(touched, keys, "left_anti")
-        content = kept.unionByName(updates.select(*current.columns))
-    else:
-        content = updates
-    stage = f"{staging_root.rstrip('/')}/merge-{uuid.uuid4().hex[:12]}"
-    content.write.partitionBy(partition_col).parquet(stage)
+    if not path_exists(spark, f"{stage}/_SUCCESS"):
+        touched = touched if touched is not None else updates.select(*keys)
+        touched = touched.select(*keys).distinct()
+        if parts is None:
+            parts = [r[0] for r in touched.select(partition_col).distinct().collect()]
+        if not parts:
+            return
+        if path_exists(spark, table):
+            current = spark.read.parquet(table).where(F.col(partition_col).isin(parts))
+            kept = current.join(touched, keys, "left_anti")
+            content = kept.unionByName(updates.select(*current.columns))
+        else:
+            content = updates
+        content.write.mode("overwrite").partitionBy(partition_col).parquet(stage)
     staged = spark.read.parquet(stage)
-    staged = staged.select(*[c for c in content.columns])
-    write_partitions(staged, table, [partition_col], rebalance=False)
+    columns = spark.read.parquet(table).columns if path_exists(spark, table) else staged.columns
+    write_partitions(staged.select(*columns), table, [partition_col], rebalance=False)

@@ -4,7 +4,9 @@ The roll-up is a streaming aggregation in update mode: Spark keeps one aggregati
 ``(inn, year)`` in the state store and, each micro-batch, emits the firm-years whose buffers
 changed, late rows for old months included. ``foreachBatch`` merges those rows into a Parquet table
 partitioned by year, rewriting only the touched years. A replayed micro-batch emits the same rows
-and the merge replaces keys, so a restart neither loses nor double-counts rows.
+and the merge replaces keys, so a restart neither loses nor double-counts rows. Each batch's
+merge is staged under ``_staging/batch-<id>`` beside the checkpoint and reused if a replay finds
+it complete; the stage folders belong to the checkpoint and go with it.
 """
 
 from __future__ import annotations
