@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from firmpanel.operators import counts, linkage, models, panel, presence, quality, registry, sampling, statements
 from firmpanel.plans import jobs
 from firmpanel.plans.upsert import upsert_by_archive
-from firmpanel.schemas import SNAPSHOT_COLUMNS, SNAPSHOT_WIDE
+from firmpanel.schemas import MEMBER_SCHEMA, SNAPSHOT_COLUMNS, SNAPSHOT_WIDE
 from firmpanel.session import fresh_dir
 from firmpanel.sources.tables import read_declared, read_table
 from firmpanel.streaming import firm_year as firm_year_streaming
@@ -30,7 +30,7 @@ def _statements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _members(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, MEMBERS)
+    return read_table(spark, data_dir, MEMBERS, MEMBER_SCHEMA)
 
 
 def _firm_years(spark: SparkSession, data_dir: str) -> DataFrame:

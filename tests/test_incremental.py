@@ -75,3 +75,16 @@ def test_member_stream_equals_batch_ingest(spark, data_root, tmp_path):
     rejected = spark.read.parquet(f"{out}/rejects").select("archive", "member").collect()
     assert sorted(map(tuple, rejected)) == sorted(
         map(tuple, registry.rejects(registry.member_outcomes(members)).select("archive", "member").collect()))
+
+
+def test_upsert_rebuilds_a_year_lost_from_the_table(spark, data_root, tmp_path):
+    rows = _few_firms(spark, data_root)
+    tags = sorted(r[0] for r in rows.select("source_tag").distinct().collect())
+    table = FirmYearTable(spark, str(tmp_path / "t"))
+    for tag in tags:
+        table.apply_archive(tag, rows.where(F.col("source_tag") == tag))
+    # Stand-in for a job stopped between removing and replacing a partition: drop the 2023 folder.
+    shutil.rmtree(tmp_path / "t" / "firm_year" / "year=2023")
+    tag_2023 = [r[0] for r in rows.where("year = 2023").select("source_tag").distinct().collect()][0]
+    table.apply_archive(tag_2023, rows.where(F.col("source_tag") == tag_2023))
+    assert_same_rows(_rows(table.read()), _rows(panel.firm_year(rows)))
