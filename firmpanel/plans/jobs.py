@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types a
 
 from firmpanel.operators import panel, quality, registry, statements
 from firmpanel.plans.writes import write_partitions
-from firmpanel.schemas import COHORT_COLUMNS, SNAPSHOT_CORE
+from firmpanel.schemas import COHORT_COLUMNS, SNAPSHOT_CORE, SNAPSHOT_WIDE
 
 INGEST_SCHEMA = T.StructType(list(SNAPSHOT_CORE.fields) + [T.StructField("source_tag", T.StringType())])
 REJECTS_SCHEMA = T.StructType([
@@ -41,6 +41,26 @@ def ingest_registry(spark: SparkSession, members: DataFrame, rows_path: str, rej
     return spark.read.schema(INGEST_SCHEMA).parquet(rows_path).select(*INGEST_SCHEMA.fieldNames())
 
 
+WIDE_INGEST_SCHEMA = T.StructType(list(SNAPSHOT_WIDE.fields) + [T.StructField("source_tag", T.StringType())])
+
+
+def ingest_registry_wide(spark: SparkSession, members: DataFrame, rows_path: str, rejects_path: str) -> DataFrame:
+    """``ingest_registry`` in the wide layout: region and main and secondary industry codes added.
+
+    Region is the location child's region code, the main industry code is the main code element's
+    code and the secondary codes are those of the additional code elements, in document order.
+    This is the layout the firm-year roll-up reads for its region and industry modes.
+    """
+    outcomes = registry.member_outcomes(members).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows = registry.accepted_rows(outcomes, wide=True).select(*WIDE_INGEST_SCHEMA.fieldNames())
+        write_partitions(rows, rows_path, ["year", "month", "source_tag"])
+        write_partitions(registry.rejects(outcomes), rejects_path, ["source_tag"])
+    finally:
+        outcomes.unpersist()
+    return spark.read.schema(WIDE_INGEST_SCHEMA).parquet(rows_path).select(*WIDE_INGEST_SCHEMA.fieldNames())
+
+
 def read_rejects(spark: SparkSession, rejects_path: str) -> DataFrame:
     """The rejects table written by ``ingest_registry``."""
     return spark.read.schema(REJECTS_SCHEMA).parquet(rejects_path).select(*REJECTS_SCHEMA.fieldNames())

@@ -45,6 +45,12 @@ def ingest_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.ingest_registry(spark, _members(spark, data_dir), f"{out}/rows", f"{out}/rejects")
 
 
+def ingest_registry_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ingest in the wide layout, with region and industry codes."""
+    out = fresh_dir(spark, "ingest-wide")
+    return jobs.ingest_registry_wide(spark, _members(spark, data_dir), f"{out}/rows", f"{out}/rejects")
+
+
 def registry_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members the ingest sets aside, with the kind of failure."""
     return registry.rejects(registry.member_outcomes(_members(spark, data_dir))).select("archive", "member", "reason")
