@@ -88,3 +88,26 @@ def test_coverage_keeps_a_year_without_filers(spark, data_root):
     orphan = st.limit(1).selectExpr("1990 AS year", "CAST(NULL AS STRING) AS inn")
     rows = {r.year: tuple(r)[1:] for r in linkage.statement_coverage(snaps, st.select("year", "inn").unionByName(orphan)).collect()}
     assert rows[1990] == (0, 0, 0, 0, 0)
+
+
+def test_firm_year_panel_properties(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from firmpanel.operators import sampling
+    from firmpanel.sources.tables import read_table
+    rows = read_table(spark, f"{data_root}/odd", "registry_snapshots")
+    got = panel.firm_year_panel(rows)
+    assert got.count() == got.select("inn", "year").distinct().count() == rows.select("inn", "year").distinct().count()
+    plain = panel.firm_year(rows)
+    months = got.join(plain, ["inn", "year"]).where(
+        (got["first_month"] != plain["first_month"]) | (got["last_month"] != plain["last_month"]))
+    assert months.count() == 0
+    conflicting = (rows.groupBy("inn", "year", "month").agg(F.count_distinct(F.to_json(F.struct(*rows.columns))).alias("k"))
+                   .where("k > 1").select("inn", "year").distinct())
+    clean_keys = rows.select("inn", "year").distinct().join(conflicting, ["inn", "year"], "left_anti")
+    expected = panel.firm_year(rows.distinct()).join(clean_keys, ["inn", "year"])
+    mine = got.join(clean_keys, ["inn", "year"])
+    assert sorted(map(str, mine.collect())) == sorted(map(str, expected.collect()))
+    lookup = sampling.firm_lookup(rows, "0000000000", 2024).collect()
+    brute = [r for r in rows.collect() if r.inn == "0000000000" and r.year == 2024]
+    assert sorted(map(str, lookup)) == sorted(map(str, brute))
