@@ -68,7 +68,11 @@ def parse_members(members: DataFrame) -> DataFrame:
     """
     rows = members.select("archive", "member", F.col("received_at").cast("timestamp_ntz"), "body")
     if not rows.isStreaming:
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        if rows.rdd.getNumPartitions() < cores:
+        try:
+            cores = rows.sparkSession.sparkContext.defaultParallelism
+            splits = rows.rdd.getNumPartitions()
+        except Exception:  # sessions without RDD access (Spark Connect) parse the splits as they are
+            cores, splits = 0, 0
+        if splits < cores:
             rows = rows.repartition(cores, "archive", "member")
     return rows.mapInArrow(_parse_batches, PARSED_MEMBER_SCHEMA)
