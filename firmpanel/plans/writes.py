@@ -12,9 +12,12 @@ def write_partitions(df: DataFrame, path: str, partition_by: list[str], rebalanc
     untouched; re-running the same job gives the same dataset. The ``rebalance`` hint lets adaptive
     execution gather each output partition's rows into a few tasks of the advisory size (splitting
     a large partition, merging small ones), so each folder gets a few well-sized files rather than
-    one file per upstream task.
+    one file per upstream task. Without adaptive execution the hint would become a plain hash
+    repartition that puts each output partition in one task, so it is applied only when adaptive
+    execution is on.
     """
-    out = df.hint("rebalance", *partition_by) if rebalance else df
+    adaptive = df.sparkSession.conf.get("spark.sql.adaptive.enabled", "true").lower() == "true"
+    out = df.hint("rebalance", *partition_by) if rebalance and adaptive else df
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
