@@ -51,6 +51,13 @@ def ingest_registry_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.ingest_registry_wide(spark, _members(spark, data_dir), f"{out}/rows", f"{out}/rejects")
 
 
+def firm_year_from_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members ingested in the wide layout, one row kept per firm-month, rolled up to firm-years."""
+    out = fresh_dir(spark, "members-firm-year")
+    rows = jobs.ingest_registry_wide(spark, _members(spark, data_dir), f"{out}/rows", f"{out}/rejects")
+    return jobs.firm_year_panel(spark, rows, f"{out}/firm_year")
+
+
 def registry_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members the ingest sets aside, with the kind of failure."""
     return registry.rejects(registry.member_outcomes(_members(spark, data_dir))).select("archive", "member", "reason")
