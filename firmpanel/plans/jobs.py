@@ -23,14 +23,30 @@ REJECTS_SCHEMA = T.StructType([
 ])
 
 
+def check_one_archive_per_tag(members: DataFrame) -> None:
+    """Fail when two archives of one run share a source tag.
+
+    Rows are partitioned by source tag, so a later run of only one of two such archives would
+    replace the other's rows. Only archive names are read (a small aggregate over one column).
+    """
+    shared = (members.select("archive").distinct()
+              .groupBy(registry.source_tag(F.col("archive")).alias("tag"))
+              .agg(F.count("*").alias("n"), F.collect_list("archive").alias("archives"))
+              .where(F.col("n") > 1).limit(5).collect())
+    if shared:
+        detail = "; ".join(f"{r['tag']}: {', '.join(sorted(r['archives']))}" for r in shared)
+        raise ValueError(f"archives sharing a source tag in one run: {detail}")
+
+
 def ingest_registry(spark: SparkSession, members: DataFrame, rows_path: str, rejects_path: str) -> DataFrame:
     """Members to the typed monthly dataset and a rejects table; returns the dataset as written.
 
     Rows are partitioned by ``year``, ``month`` and ``source_tag``, rejects by ``source_tag``, so
     re-ingesting an archive replaces only that archive's data, and members without kept records
-    write nothing. Each member is parsed once: the parsed member table is kept (memory, then disk)
-    while both outputs are written.
+    write nothing. Two archives sharing a source tag in one run are refused. Each member is parsed
+    once: the parsed member table is kept (memory, then disk) while both outputs are written.
     """
+    check_one_archive_per_tag(members)
     outcomes = registry.member_outcomes(members).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rows = registry.accepted_rows(outcomes).select(*INGEST_SCHEMA.fieldNames())
@@ -51,6 +67,7 @@ def ingest_registry_wide(spark: SparkSession, members: DataFrame, rows_path: str
     code and the secondary codes are those of the additional code elements, in document order.
     This is the layout the firm-year roll-up reads for its region and industry modes.
     """
+    check_one_archive_per_tag(members)
     outcomes = registry.member_outcomes(members).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rows = registry.accepted_rows(outcomes, wide=True).select(*WIDE_INGEST_SCHEMA.fieldNames())

@@ -59,3 +59,17 @@ def test_dedup_writes_only_requested_years(spark, data_root, tmp_path):
     written = spark.read.parquet(target)
     assert {r.year for r in written.select("year").distinct().collect()} == {2019, 2020}
     assert written.groupBy("year", "month", "inn").count().where("count > 1").count() == 0
+
+
+def test_two_archives_with_one_tag_are_refused(spark, tmp_path):
+    a = members_frame(spark, [("data-10012024-x.zip", "a.xml", T0, member_body(doc())),
+                              ("data-10012024-y.zip", "b.xml", T0, member_body(doc()))])
+    with pytest.raises(ValueError, match="sharing a source tag"):
+        jobs.ingest_registry(spark, a, str(tmp_path / "rows"), str(tmp_path / "rejects"))
+
+
+def test_cohort_select_fails_on_a_missing_line(spark, data_root):
+    from firmpanel.operators import statements
+    st = read_table(spark, f"{data_root}/sf0.001", "fin_statements").drop("line_1100")
+    with pytest.raises(Exception, match="line_1100"):
+        statements.select_cohort(st).collect()
