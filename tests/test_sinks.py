@@ -73,3 +73,15 @@ def test_cohort_select_fails_on_a_missing_line(spark, data_root):
     st = read_table(spark, f"{data_root}/sf0.001", "fin_statements").drop("line_1100")
     with pytest.raises(Exception, match="line_1100"):
         statements.select_cohort(st).collect()
+
+
+def test_partitioned_write_without_adaptive_execution(spark, data_root, tmp_path):
+    from firmpanel.operators import statements
+    st = read_table(spark, f"{data_root}/sf0.001", "fin_statements")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        written = jobs.refresh_statements(spark, st, str(tmp_path / "c"), [2019, 2020])
+        got = _snapshot(written)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert got == _snapshot(statements.select_cohort(st, [2019, 2020]))
