@@ -10,6 +10,7 @@ worker sees while it remembers them. Decoding joins each id to its piece.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import partial
 
@@ -18,27 +19,36 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from firmpanel.llm.tables import saved
 
 TABLE_WORDS = 200_000
 LONGEST_TABLE_WORD = 48
-REMEMBERED_WORDS = 700_000
-SLICE_BYTES = 16 << 20
+REMEMBERED_WORDS = 500_000
+WORDS_AT_ONCE = 4096
+SLICE_BYTES = 8 << 20
+
+# Words that the tokenizer neither splits nor changes, once they are in lower case.
+_PLAIN = re.compile("[a-zà-öø-ÿ]+")
+
+
+_MARKS = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
 def _key(word: bytes) -> tuple[bytes, bytes]:
-    """A word in lower case without a comma or full stop after its last letter, and what was cut off.
+    """A word in lower case without the marks after its last letter, and those marks.
 
-    The tokenizer lowers every text and never joins a letter with a mark, so both parts can be encoded
-    on their own. Only the exact spelling of a special token counts, so words like one stay as they are.
+    The tokenizer lowers every text and never joins a letter with the marks that follow, so both parts can
+    be encoded on their own. The last letter must be a Latin one; other bytes may belong to a mark. Only
+    the exact spelling of a special token counts, so words like one stay as they are.
     """
     if b"<|" in word:
         return word, b""
     word = word.lower()
-    if len(word) > 1 and word[-1] in b".," and 97 <= word[-2] <= 122:
-        return word[:-1], word[-1:]
+    stem = word.rstrip(_MARKS)
+    if len(stem) < len(word) and stem and (97 <= stem[-1] <= 122 or stem[-2:-1] == b"\xc3" and stem[-1] not in (0x97, 0xB7)):
+        return stem, word[len(stem):]
     return word, b""
 
 
@@ -49,23 +59,38 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.table = {b"": b"", **dict(zip([b".", b","], self.once([b".", b","]))), **(table or {})}
+        self.merges = self.tokenizer.model
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letters = {code: as_bytes.pre_tokenize_str(chr(code))[0][0] for code in range(0xDF, 0x100)}
+        self.table = {b"": b"", **(table or {})}
         self.known = dict(self.table)
 
     def once(self, words: list[bytes]) -> list[bytes]:
-        """The ids of each word, by the tokenizer itself."""
-        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in encoded]
+        """The ids of each word: plain words by the tokenizer's merges alone, others by all its steps."""
+        ids: list[bytes | None] = []
+        others = []
+        for place, word in enumerate(words):
+            text = word.decode().lower()
+            if _PLAIN.fullmatch(text):
+                ids.append(np.array([t.id for t in self.merges.tokenize(text.translate(self.letters))], "<u4").tobytes())
+            else:
+                ids.append(None)
+                others.append(place)
+        for first in range(0, len(others), WORDS_AT_ONCE):
+            part = others[first:first + WORDS_AT_ONCE]
+            encoded = self.tokenizer.encode_batch_fast([words[i].decode() for i in part], add_special_tokens=False)
+            for place, found in zip(part, encoded):
+                ids[place] = np.array(found.ids, "<u4").tobytes()
+        return ids
 
     def _distinct(self, words: list[bytes]) -> pa.ListArray:
         """The ids of distinct words; each new one is encoded once and remembered."""
         keys = [_key(w) for w in words]
-        new = list({k for k, _ in keys}.difference(self.known))
-        if len(self.known) + len(new) > len(self.table) + REMEMBERED_WORDS:
+        parts = {k for k, _ in keys} | {mark for _, mark in keys}
+        if len(self.known) + len(parts) > len(self.table) + REMEMBERED_WORDS:
             self.known = dict(self.table)
-            new = list({k for k, _ in keys}.difference(self.known))
-        self.known.update(zip(new, self.once(new)))
-        known = self.known
+        known, new = self.known, list(parts.difference(self.known))
+        known.update(zip(new, self.once(new)))
         ids = [known[k] + known[mark] if mark else known[k] for k, mark in keys]
         ends = np.cumsum([0, *map(len, ids)]) // 4
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
