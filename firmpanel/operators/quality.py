@@ -93,8 +93,8 @@ def deduplicate(rows: DataFrame, keys: list[str] | None = None,
 
 
 # Quarantine rules, in the order they are checked; each names the first failing rule.
-_DIGITS10 = r"^[0-9]{10}$"
-_DIGITS2 = r"^[0-9]{2}$"
+_DIGITS10 = r"^[0-9]{10}\z"
+_DIGITS2 = r"^[0-9]{2}\z"
 
 
 def quarantine_reason() -> Column:

@@ -129,13 +129,7 @@ def late_members(members: DataFrame, max_delay_days: int = 30) -> DataFrame:
     first = members.groupBy("archive", "member").agg(F.min("received_at").alias("received_at"))
     archive_date = tag_date(F.col("archive"))
     midnight = F.to_timestamp_ntz(archive_date.cast("string"))
-    seconds = F.unix_timestamp(F.col("received_at").cast("timestamp")) - F.unix_timestamp(midnight.cast("timestamp"))
+    delay = F.col("received_at").cast("timestamp_ntz") - midnight
     return (first.select("archive", "member", archive_date.alias("archive_date"), "received_at",
-                         F.floor(seconds / 86400).cast("int").alias("delay_days"))
+                         F.extract(F.lit("DAY"), delay).cast("int").alias("delay_days"))
             .where(F.col("received_at") > midnight + F.make_dt_interval(F.lit(max_delay_days))))
-
-
-def ingest(members: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(rows, rejects)`` of a member table; both derive from one parse of each member."""
-    outcomes = member_outcomes(members)
-    return accepted_rows(outcomes).select(*INGEST_COLUMNS), rejects(outcomes)

@@ -76,13 +76,15 @@ def balanced_cohort_panel(statements: DataFrame, first_year: int = 2017, last_ye
 def winsorized_ratios(statements: DataFrame, lower: float = 0.01, upper: float = 0.99) -> DataFrame:
     """Cohort ratios clipped into each year's ``[lower, upper]`` percentiles (linear interpolation).
 
-    The bounds are exact percentiles computed without gathering a year in one task; the bounds
+    A missing ratio stays missing. The bounds are exact percentiles computed without gathering a year in one task; the bounds
     table has one row per year, a size fixed by the calendar, so it is broadcast.
     """
     ratios = statement_ratios(statements)
     bounds = wide_percentiles(ratios, ["year"], {r: f"_{r}_" for r in RATIOS}, {lower: "lo", upper: "hi"})
     joined = ratios.join(F.broadcast(bounds), "year", "left")
-    clipped = [F.least(F.greatest(F.col(r), F.col(f"_{r}_lo")), F.col(f"_{r}_hi")).alias(r) for r in RATIOS]
+    # greatest and least skip nulls, which would turn a missing ratio into a bound.
+    clipped = [F.when(F.col(r).isNotNull(), F.least(F.greatest(F.col(r), F.col(f"_{r}_lo")), F.col(f"_{r}_hi"))).alias(r)
+               for r in RATIOS]
     return joined.select("year", "inn", *clipped)
 
 
@@ -250,9 +252,9 @@ b AS (SELECT year,
         quantile_cont(roa, 0.01) AS r_lo, quantile_cont(roa, 0.99) AS r_hi,
         quantile_cont(debt_ratio, 0.01) AS d_lo, quantile_cont(debt_ratio, 0.99) AS d_hi
       FROM r GROUP BY year)
-SELECT year, inn, least(greatest(equity_ratio, e_lo), e_hi) AS equity_ratio,
-       least(greatest(current_ratio, c_lo), c_hi) AS current_ratio,
-       least(greatest(roa, r_lo), r_hi) AS roa, least(greatest(debt_ratio, d_lo), d_hi) AS debt_ratio
+SELECT year, inn, CASE WHEN equity_ratio IS NOT NULL THEN least(greatest(equity_ratio, e_lo), e_hi) END AS equity_ratio,
+       CASE WHEN current_ratio IS NOT NULL THEN least(greatest(current_ratio, c_lo), c_hi) END AS current_ratio,
+       CASE WHEN roa IS NOT NULL THEN least(greatest(roa, r_lo), r_hi) END AS roa, CASE WHEN debt_ratio IS NOT NULL THEN least(greatest(debt_ratio, d_lo), d_hi) END AS debt_ratio
 FROM r JOIN b USING (year)
 """
 

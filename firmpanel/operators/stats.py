@@ -17,17 +17,14 @@ in four aggregations, none of which gathers a group:
 The bracket tables hold one row per group, metric and probability, so adaptive execution
 broadcasts them when they are small.
 
-When a cheap count shows that no group has more than ``in_memory_limit`` values, the plain
-``percentile`` aggregate is used instead: its per-group value map is then bounded by that limit.
-The stacked values are read several times, so they are persisted (memory, then disk) once; a
-lost block is recomputed from the lineage.
+The same four steps run for groups of every size. The values are read from their source in each of
+them; nothing is kept in memory between steps.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window, functions as F
 
 # Bracket half-widths around each probability, as multiples of 1 / accuracy, narrowest first.
@@ -44,31 +41,18 @@ def _clamp(x: float) -> float:
     return min(1.0, max(0.0, x))
 
 
-IN_MEMORY_LIMIT = 2_000_000
-
-
 def group_percentiles(df: DataFrame, groups: list[str], columns: list[str], probs: list[float],
-                      accuracy: int = 10000, in_memory_limit: int | None = IN_MEMORY_LIMIT) -> DataFrame:
+                      accuracy: int = 10000) -> DataFrame:
     """Long table ``(groups..., metric, p, value)``: the exact ``p`` percentile of each column.
 
     Percentile ``p`` of ``n`` non-null values is the value at position ``(n - 1) p`` of the sorted
     values, interpolated linearly between neighbours. Nulls are skipped; a group without values
-    for a column gives no row for it. Null group values form their own group. With
-    ``in_memory_limit=None`` the distributed selection is always used.
+    for a column gives no row for it. Null group values form their own group.
     """
     stacked = df.select(*groups, F.explode(F.array(*[
         F.struct(F.lit(c).alias("metric"), F.col(c).cast("double").alias("v")) for c in columns])).alias("_m"))
-    values = (stacked.select(*groups, "_m.metric", "_m.v").where(F.col("v").isNotNull())
-              .persist(StorageLevel.MEMORY_AND_DISK))
+    values = stacked.select(*groups, "_m.metric", "_m.v").where(F.col("v").isNotNull())
     keys = groups + ["metric"]
-    if in_memory_limit is not None:
-        largest = values.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-        if largest <= in_memory_limit:
-            quantiles = values.groupBy(*keys).agg(F.percentile("v", [float(p) for p in probs]).alias("_q"))
-            return quantiles.select(*keys, F.explode(F.arrays_zip(
-                F.array(*[F.lit(float(p)) for p in probs]).alias("p"), F.col("_q").alias("value"))).alias("_z")) \
-                .select(*keys, F.col("_z.p").alias("p"), F.col("_z.value").alias("value"))
-
     lows = {p: [_clamp(p - w / accuracy) for w in _WIDTHS] + [0.0] for p in probs}
     highs = {p: [_clamp(p + w / accuracy) for w in _WIDTHS] + [1.0] for p in probs}
     fractions = sorted({f for p in probs for f in lows[p] + highs[p]})

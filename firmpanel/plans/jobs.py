@@ -83,17 +83,19 @@ def read_rejects(spark: SparkSession, rejects_path: str) -> DataFrame:
     return spark.read.schema(REJECTS_SCHEMA).parquet(rejects_path).select(*REJECTS_SCHEMA.fieldNames())
 
 
-def strict_cast(col: str, dtype: T.DataType) -> Column:
-    """``col`` cast to ``dtype``; a non-null value that does not convert fails the job."""
+def strict_cast(col: str, source: T.DataType, dtype: T.DataType) -> Column:
+    """``col`` cast from ``source`` to ``dtype``; a non-null value that does not convert exactly fails the job."""
     c = F.col(col)
     lost = c.isNotNull() & c.try_cast(dtype).isNull()
+    if isinstance(source, T.NumericType) and isinstance(dtype, T.NumericType):
+        lost |= c.isNotNull() & (c.try_cast(dtype).cast(source) != c)
     message = F.concat(F.lit(f"value of {col} does not convert to {dtype.simpleString()}: "), c.cast("string"))
     return F.when(lost, F.raise_error(message).cast(dtype)).otherwise(c.cast(dtype)).alias(col)
 
 
 def conform_snapshots(spark: SparkSession, snapshots: DataFrame, target: str) -> DataFrame:
     """Keep the nine core columns with their declared types and write them by year and month."""
-    conformed = snapshots.select(*[strict_cast(f.name, f.dataType) for f in SNAPSHOT_CORE.fields])
+    conformed = snapshots.select(*[strict_cast(f.name, snapshots.schema[f.name].dataType, f.dataType) for f in SNAPSHOT_CORE.fields])
     write_partitions(conformed, target, ["year", "month"])
     return spark.read.schema(SNAPSHOT_CORE).parquet(target).select(*SNAPSHOT_CORE.fieldNames())
 

@@ -59,20 +59,15 @@ def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         )
 
 
-def parse_members(members: DataFrame) -> DataFrame:
+def parse_members(members: DataFrame, parse_tasks: int | None = None) -> DataFrame:
     """One row per input member row: origin columns, ``parsed``, ``error`` and raw ``records``.
 
-    Members are parsed where they are read. Only when the input has fewer splits than the cluster
-    has cores (a single small file, say) are they first spread over tasks by ``(archive, member)``;
-    a large input is never shuffled before parsing.
+    Members are parsed where they are read. ``parse_tasks`` first spreads them over that many tasks by
+    ``(archive, member)``, which suits tables stored in a few large row groups. By default the session
+    setting ``firmpanel.parse.tasks`` applies, if there is one.
     """
     rows = members.select("archive", "member", F.col("received_at").cast("timestamp_ntz"), "body")
-    if not rows.isStreaming:
-        try:
-            cores = rows.sparkSession.sparkContext.defaultParallelism
-            splits = rows.rdd.getNumPartitions()
-        except Exception:  # sessions without RDD access (Spark Connect) parse the splits as they are
-            cores, splits = 0, 0
-        if splits < cores:
-            rows = rows.repartition(cores, "archive", "member")
+    parse_tasks = parse_tasks or int(members.sparkSession.conf.get("firmpanel.parse.tasks", "0"))
+    if parse_tasks and not rows.isStreaming:
+        rows = rows.repartition(parse_tasks, "archive", "member")
     return rows.mapInArrow(_parse_batches, PARSED_MEMBER_SCHEMA)

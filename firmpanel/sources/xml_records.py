@@ -7,7 +7,6 @@ in the XML prolog (UTF-8 or windows-1251) and fails on anything that is not well
 
 from __future__ import annotations
 
-import io
 import xml.etree.ElementTree as ET
 
 # Element and attribute names of the register format.
@@ -61,19 +60,11 @@ def _record(doc: ET.Element) -> dict:
 def read_records(body: bytes) -> tuple[list[dict] | None, str | None]:
     """All ``Документ`` elements below the root, or ``(None, message)`` if the body is not XML.
 
-    Elements are cleared once read, so memory stays bounded by one record rather than the member.
+    The member is parsed in one call; only its records are then looked at.
     """
-    records: list[dict] = []
-    depth = 0
     try:
-        for event, elem in ET.iterparse(io.BytesIO(body), events=("start", "end")):
-            if event == "start":
-                depth += 1
-                continue
-            depth -= 1
-            if elem.tag == DOC and depth > 0:
-                records.append(_record(elem))
-                elem.clear()
+        root = ET.fromstring(body)
+        records = [_record(elem) for elem in root.iter(DOC) if elem is not root]
     except ET.ParseError as exc:
         return None, f"ParseError: {exc}"
     except (LookupError, ValueError, UnicodeError) as exc:

@@ -10,8 +10,8 @@ from firmpanel.sources.tables import read_table
 PROBS = [0.0, 0.01, 0.25, 0.5, 0.75, 0.95, 0.99, 1.0]
 
 
-def _compare(df, groups, columns, accuracy=10000, limit=None):
-    got = {tuple(r[:-1]): r[-1] for r in group_percentiles(df, groups, columns, PROBS, accuracy, limit).collect()}
+def _compare(df, groups, columns, accuracy=10000):
+    got = {tuple(r[:-1]): r[-1] for r in group_percentiles(df, groups, columns, PROBS, accuracy).collect()}
     want = {}
     for c in columns:
         rows = df.where(F.col(c).isNotNull()).groupBy(*groups).agg(F.percentile(F.col(c).cast("double"), PROBS).alias("q"))
@@ -40,8 +40,3 @@ def test_statement_ratios(spark, data_root):
     df = st.select("year", "okved_section", (F.col("line_1300") / F.col("line_1600")).alias("e"))
     _compare(df, ["year", "okved_section"], ["e"])
 
-
-def test_in_memory_path_for_small_groups(spark, data_root):
-    st = read_table(spark, f"{data_root}/sf0.001", "fin_statements")
-    df = st.select("year", (F.col("line_2400") / F.col("line_1600")).alias("r"))
-    _compare(df, ["year"], ["r"], limit=10 ** 6)
