@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from firmpanel.functions.dates import is_register_date, register_date, tag_date
 from firmpanel.functions.text import source_tag
-from firmpanel.schemas import INGEST_COLUMNS
 from firmpanel.sources.members import parse_members
 
 # Numbers as Python's float() reads them after trimming: decimals, exponents, nan and infinities.

@@ -1,8 +1,8 @@
 """Jobs that read a source, transform it and write a partitioned dataset.
 
-Every job takes its input DataFrame and its target paths as arguments. Writes replace only the
-partitions they produce (dynamic overwrite), so a re-run, or a restart after a lost executor or a
-stopped job, leaves the same dataset, and partitions not produced are kept. Read-backs give the
+Every job takes its input DataFrame and its target paths as arguments. Writes replace only what
+they own, such as a year or one source's deliveries, so a re-run, or a restart after a lost executor or a
+stopped job, leaves the same dataset, and everything else is kept. Read-backs give the
 schema explicitly, so an empty target reads as an empty table.
 """
 
@@ -12,7 +12,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from firmpanel.operators import panel, quality, registry, statements
-from firmpanel.plans.writes import write_partitions
+from firmpanel.plans.writes import replace_owned, write_partitions
 from firmpanel.schemas import COHORT_COLUMNS, SNAPSHOT_CORE, SNAPSHOT_WIDE
 
 INGEST_SCHEMA = T.StructType(list(SNAPSHOT_CORE.fields) + [T.StructField("source_tag", T.StringType())])
@@ -23,41 +23,32 @@ REJECTS_SCHEMA = T.StructType([
 ])
 
 
-def check_one_archive_per_tag(members: DataFrame) -> None:
-    """Fail when two archives of one run share a source tag.
-
-    Rows are partitioned by source tag, so a later run of only one of two such archives would
-    replace the other's rows. Only archive names are read (a small aggregate over one column).
-    """
-    shared = (members.select("archive").distinct()
-              .groupBy(registry.source_tag(F.col("archive")).alias("tag"))
-              .agg(F.count("*").alias("n"), F.collect_list("archive").alias("archives"))
-              .where(F.col("n") > 1).limit(5).collect())
-    if shared:
-        detail = "; ".join(f"{r['tag']}: {', '.join(sorted(r['archives']))}" for r in shared)
-        raise ValueError(f"archives sharing a source tag in one run: {detail}")
+WIDE_INGEST_SCHEMA = T.StructType(list(SNAPSHOT_WIDE.fields) + [T.StructField("source_tag", T.StringType())])
 
 
-def ingest_registry(spark: SparkSession, members: DataFrame, rows_path: str, rejects_path: str) -> DataFrame:
-    """Members to the typed monthly dataset and a rejects table; returns the dataset as written.
-
-    Rows are partitioned by ``year``, ``month`` and ``source_tag``, rejects by ``source_tag``, so
-    re-ingesting an archive replaces only that archive's data, and members without kept records
-    write nothing. Two archives sharing a source tag in one run are refused. Each member is parsed
-    once: the parsed member table is kept (memory, then disk) while both outputs are written.
-    """
-    check_one_archive_per_tag(members)
+def _ingest(spark: SparkSession, members: DataFrame, rows_path: str, rejects_path: str, schema: T.StructType,
+            wide: bool) -> DataFrame:
     outcomes = registry.member_outcomes(members).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        rows = registry.accepted_rows(outcomes).select(*INGEST_SCHEMA.fieldNames())
-        write_partitions(rows, rows_path, ["year", "month", "source_tag"])
-        write_partitions(registry.rejects(outcomes), rejects_path, ["source_tag"])
+        tags = [r[0] for r in outcomes.select("source_tag").distinct().collect()]
+        rows = registry.accepted_rows(outcomes, wide=wide).select(*schema.fieldNames())
+        replace_owned(rows, rows_path, ["year", "month", "source_tag"], "source_tag", tags)
+        replace_owned(registry.rejects(outcomes), rejects_path, ["source_tag"], "source_tag", tags)
     finally:
         outcomes.unpersist()
-    return spark.read.schema(INGEST_SCHEMA).parquet(rows_path).select(*INGEST_SCHEMA.fieldNames())
+    return spark.read.schema(schema).parquet(rows_path).select(*schema.fieldNames())
 
 
-WIDE_INGEST_SCHEMA = T.StructType(list(SNAPSHOT_WIDE.fields) + [T.StructField("source_tag", T.StringType())])
+def ingest_registry(spark: SparkSession, members: DataFrame, rows_path: str, rejects_path: str) -> DataFrame:
+    """Members to the typed monthly dataset and a rejects table; returns the dataset as written.
+
+    Rows are partitioned by ``year``, ``month`` and ``source_tag``, rejects by ``source_tag``. A run replaces
+    all rows and rejects of the source tags it delivers, months it no longer covers included, and no
+    others; archives that share a tag must therefore be delivered in one run. Members without kept records
+    write nothing. Each member is parsed once: the parsed member table is kept (memory, then disk) while
+    both outputs are written.
+    """
+    return _ingest(spark, members, rows_path, rejects_path, INGEST_SCHEMA, wide=False)
 
 
 def ingest_registry_wide(spark: SparkSession, members: DataFrame, rows_path: str, rejects_path: str) -> DataFrame:
@@ -67,15 +58,7 @@ def ingest_registry_wide(spark: SparkSession, members: DataFrame, rows_path: str
     code and the secondary codes are those of the additional code elements, in document order.
     This is the layout the firm-year roll-up reads for its region and industry modes.
     """
-    check_one_archive_per_tag(members)
-    outcomes = registry.member_outcomes(members).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rows = registry.accepted_rows(outcomes, wide=True).select(*WIDE_INGEST_SCHEMA.fieldNames())
-        write_partitions(rows, rows_path, ["year", "month", "source_tag"])
-        write_partitions(registry.rejects(outcomes), rejects_path, ["source_tag"])
-    finally:
-        outcomes.unpersist()
-    return spark.read.schema(WIDE_INGEST_SCHEMA).parquet(rows_path).select(*WIDE_INGEST_SCHEMA.fieldNames())
+    return _ingest(spark, members, rows_path, rejects_path, WIDE_INGEST_SCHEMA, wide=True)
 
 
 def read_rejects(spark: SparkSession, rejects_path: str) -> DataFrame:
@@ -96,7 +79,7 @@ def strict_cast(col: str, source: T.DataType, dtype: T.DataType) -> Column:
 def conform_snapshots(spark: SparkSession, snapshots: DataFrame, target: str) -> DataFrame:
     """Keep the nine core columns with their declared types and write them by year and month."""
     conformed = snapshots.select(*[strict_cast(f.name, snapshots.schema[f.name].dataType, f.dataType) for f in SNAPSHOT_CORE.fields])
-    write_partitions(conformed, target, ["year", "month"])
+    replace_owned(conformed, target, ["year", "month"], "year")
     return spark.read.schema(SNAPSHOT_CORE).parquet(target).select(*SNAPSHOT_CORE.fieldNames())
 
 
@@ -104,11 +87,11 @@ def deduplicate_snapshots(spark: SparkSession, snapshots: DataFrame, target: str
                           years: list[int] | None = None) -> DataFrame:
     """Write a copy of the register with one row per firm-month; returns the written years.
 
-    The input is only read. Only the years written are replaced in the target.
+    The input is only read. Only the years written are replaced in the target, each as a whole.
     """
     scoped = snapshots.where(F.col("year").isin([int(y) for y in years])) if years is not None else snapshots
     clean = quality.deduplicate(scoped, ["year", "month", "inn"])
-    write_partitions(clean, target, ["year", "month"])
+    replace_owned(clean, target, ["year", "month"], "year", years)
     out = spark.read.schema(snapshots.schema).parquet(target).select(*snapshots.columns)
     return out.where(F.col("year").isin([int(y) for y in years])) if years is not None else out
 
@@ -135,12 +118,9 @@ def refresh_statements(spark: SparkSession, statements_df: DataFrame, target: st
 def quarantine_snapshots(spark: SparkSession, snapshots: DataFrame, valid_path: str,
                          quarantine_path: str) -> DataFrame:
     """Validate rows and write passing and failing rows to separate datasets; returns both, marked."""
-    checked = quality.validate(snapshots).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_partitions(checked.where(F.col("valid")), valid_path, ["year", "month"])
-        write_partitions(checked.where(~F.col("valid")), quarantine_path, ["year", "month"])
-    finally:
-        checked.unpersist()
+    checked = quality.validate(snapshots)
+    replace_owned(checked.where("valid"), valid_path, ["year", "month"], "year")
+    replace_owned(checked.where("NOT valid"), quarantine_path, ["year", "month"], "year")
     schema = checked.schema
     return (spark.read.schema(schema).parquet(valid_path)
             .unionByName(spark.read.schema(schema).parquet(quarantine_path))

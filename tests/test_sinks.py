@@ -61,11 +61,36 @@ def test_dedup_writes_only_requested_years(spark, data_root, tmp_path):
     assert written.groupBy("year", "month", "inn").count().where("count > 1").count() == 0
 
 
-def test_two_archives_with_one_tag_are_refused(spark, tmp_path):
-    a = members_frame(spark, [("data-10012024-x.zip", "a.xml", T0, member_body(doc())),
-                              ("data-10012024-y.zip", "b.xml", T0, member_body(doc()))])
-    with pytest.raises(ValueError, match="sharing a source tag"):
-        jobs.ingest_registry(spark, a, str(tmp_path / "rows"), str(tmp_path / "rejects"))
+def test_archives_with_one_tag_are_both_ingested(spark, tmp_path):
+    a = members_frame(spark, [("data-10012024-x.zip", "a.xml", T0, member_body(doc(inn="0200000001"))),
+                              ("data-10012024-y.zip", "b.xml", T0, member_body(doc(inn="0200000002")))])
+    rows = jobs.ingest_registry(spark, a, str(tmp_path / "rows"), str(tmp_path / "rejects"))
+    assert sorted(r.inn for r in rows.collect()) == ["0200000001", "0200000002"]
+
+
+def test_ingest_again_drops_old_months_and_rejects_of_its_tag_only(spark, tmp_path):
+    january = member_body(doc(inn="0200000001"))
+    february = member_body(doc(inn="0200000001", attrs={"ДатаСост": "10.02.2024"}))
+    other = ("data-10032024-x.zip", "c.xml", T0, member_body(doc(inn="0200000003", attrs={"ДатаСост": "10.02.2024"})))
+    bad = "made-up bytes, not XML".encode()
+    paths = str(tmp_path / "rows"), str(tmp_path / "rejects")
+    tag = "data-10012024-x.zip"
+    jobs.ingest_registry(spark, members_frame(spark, [(tag, "a.xml", T0, january), (tag, "b.xml", T0, february),
+                                                      (tag, "bad.xml", T0, bad), other,
+                                                      ("data-10032024-x.zip", "bad2.xml", T0, bad)]), *paths)
+    for _ in range(2):
+        rows = jobs.ingest_registry(spark, members_frame(spark, [(tag, "a.xml", T0, january)]), *paths)
+        assert sorted((r.inn, r.month) for r in rows.collect()) == [("0200000001", 1), ("0200000003", 2)]
+        assert [r.member for r in jobs.read_rejects(spark, paths[1]).collect()] == ["bad2.xml"]
+
+
+def test_dedup_again_drops_old_months_of_its_years_only(spark, data_root, tmp_path):
+    rows = read_table(spark, f"{data_root}/sf0.001", "registry_snapshots").where("year IN (2020, 2021)")
+    target = str(tmp_path / "clean")
+    before = jobs.deduplicate_snapshots(spark, rows, target).where("year = 2021").count()
+    after = jobs.deduplicate_snapshots(spark, rows.where("year = 2020 AND month <= 3"), target)
+    assert {r.month for r in after.where("year = 2020").select("month").distinct().collect()} <= {1, 2, 3}
+    assert after.where("year = 2021").count() == before > 0
 
 
 def test_cohort_select_fails_on_a_missing_line(spark, data_root):
