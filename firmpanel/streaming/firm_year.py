@@ -6,7 +6,7 @@ changed, late rows for old months included. ``foreachBatch`` merges those rows i
 partitioned by year, rewriting only the touched years. A replayed micro-batch emits the same rows
 and the merge replaces keys, so a restart neither loses nor double-counts rows. Each batch's
 merge is staged under ``_staging/batch-<id>`` beside the checkpoint and reused if a replay finds
-it complete; the stage folders belong to the checkpoint and go with it.
+it complete; it is deleted when a later batch of the same run begins.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from firmpanel.operators.panel import firm_year
-from firmpanel.plans.writes import merge_by_keys
+from firmpanel.plans.writes import merge_by_keys, remove_stage
 from firmpanel.schemas import FIRM_YEAR_COLUMNS, SNAPSHOT_WIDE
 
 KEYS = ["inn", "year"]
@@ -35,8 +35,15 @@ def start_firm_year_stream(spark: SparkSession, snapshots: DataFrame, root: str,
     root = root.rstrip("/")
     table, staging = f"{root}/firm_year", f"{root}/_staging"
 
+    staged: list[str] = []
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_by_keys(batch.sparkSession, table, batch, KEYS, "year", f"{staging}/batch-{batch_id}")
+        stage = f"{staging}/batch-{batch_id}"
+        # A new batch starts only after the one before has been committed, so no replay needs its stage.
+        while staged and staged[0] != stage:
+            remove_stage(batch.sparkSession, staged.pop(0))
+        if merge_by_keys(batch.sparkSession, table, batch, KEYS, "year", stage):
+            staged.append(stage)
 
     writer = (firm_year(snapshots).writeStream.outputMode("update")
               .option("checkpointLocation", f"{root}/_checkpoints/firm_year").foreachBatch(merge))
