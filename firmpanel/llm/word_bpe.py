@@ -25,9 +25,9 @@ from firmpanel.llm.tables import saved
 
 TABLE_WORDS = 200_000
 LONGEST_TABLE_WORD = 48
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 400_000
 WORDS_AT_ONCE = 4096
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 # Words that the tokenizer neither splits nor changes, once they are in lower case.
 _PLAIN = re.compile("[a-zà-öø-ÿ]+")
@@ -110,9 +110,14 @@ _worker: dict = {}
 
 
 def worker_encoder(shared: Broadcast) -> WordEncoder:
-    """This Python worker's encoder for a broadcast ``(definition, table)``, kept from task to task."""
-    if _worker.get("from") is not shared.value:
-        _worker.update({"from": shared.value, "encoder": WordEncoder(*shared.value)})
+    """This Python worker's encoder for a broadcast ``(definition, table)``, kept from task to task.
+
+    The one before it is let go first, so that a worker never holds two.
+    """
+    definition, table = shared.value
+    if "encoder" not in _worker or _worker["table"] is not table or _worker["definition"] != definition:
+        _worker.clear()
+        _worker.update(definition=definition, table=table, encoder=WordEncoder(definition, table))
     return _worker["encoder"]
 
 
