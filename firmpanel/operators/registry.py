@@ -48,8 +48,7 @@ def classify_members(first_copies: DataFrame) -> DataFrame:
 def member_outcomes(members: DataFrame) -> DataFrame:
     """One row per distinct member: origin, ``source_tag``, ``reason`` (null when accepted) and records.
 
-    Members are parsed where they lie (an input with fewer splits than cores is first spread over
-    tasks) and only the compact parsed rows are shuffled to drop repeat deliveries (the first
+    Members are parsed where they lie and only the compact parsed rows are shuffled to drop repeat deliveries (the first
     received copy is kept), so the bodies of a large input never cross the network.
     """
     parsed = parse_members(members)
