@@ -73,7 +73,7 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token ids as read back from a newly written token store."""
     path = fresh_dir(spark, "token-store")
     token_store.write_tokens(read_table(spark, data_dir, "documents"), path, end_id=2)
-    return token_store.read_tokens(spark, path).mapInArrow(_checksums, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return token_store.read_tokens(spark, path, function=_checksums, schema="doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

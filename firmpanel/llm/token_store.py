@@ -16,7 +16,7 @@ Frames hold unsigned little-endian integers of 16 bits if the vocabulary allows
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -34,6 +34,9 @@ SAMPLE_DOCUMENTS = 2000
 SAMPLE_IDS = 4096
 PAGE_BYTES = 1 << 20
 
+Batches = Iterator[pa.RecordBatch]
+
+_TOKENS = "doc_id long, start long, ids array<int>"
 _PAGE = ("part int, page int, first_doc long, last_doc long, doc_ids array<long>, ends array<int>, "
          "counts array<int>, width int, dictionary string, blob binary")
 
@@ -123,7 +126,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str | None = None,
     sizes.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start")).write.parquet(f"{path}/starts")
 
 
-def _read(batches: Iterator[pa.RecordBatch], dictionaries: dict[str, bytes]) -> Iterator[pa.RecordBatch]:
+def _read(batches: Batches, dictionaries: dict[str, bytes]) -> Batches:
     unpackers = {name: zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(d) if d else None)
                  for name, d in dictionaries.items()}
     for batch in batches:
@@ -138,10 +141,17 @@ def _read(batches: Iterator[pa.RecordBatch], dictionaries: dict[str, bytes]) ->
                 names=["doc_id", "start", "ids"])
 
 
-def read_tokens(spark: SparkSession, path: str, first_doc: int | None = None, last_doc: int | None = None) -> DataFrame:
+def _read_into(batches: Batches, dictionaries: dict[str, bytes], function: Callable[[Batches], Batches]) -> Batches:
+    return function(_read(batches, dictionaries))
+
+
+def read_tokens(spark: SparkSession, path: str, first_doc: int | None = None, last_doc: int | None = None,
+                function: Callable[[Batches], Batches] = iter, schema: str = _TOKENS) -> DataFrame:
     """``doc_id, start, ids`` of the stored documents; ``start`` counts the ids of all documents before.
 
-    With bounds, only pages that hold documents between them are read.
+    With bounds, only pages that hold documents between them are read. ``function`` may turn the batches of
+    these columns into others of ``schema``, which must keep ``doc_id`` if there are bounds. It runs in the
+    Python worker that unpacks the ids, so they are not sent through Spark to a second one.
     """
     dictionaries = {r.hash: bytes(r.bytes) for r in spark.read.parquet(f"{path}/dictionary").collect()}
     pages = spark.read.schema(_PAGE).parquet(f"{path}/pages")
@@ -155,7 +165,7 @@ def read_tokens(spark: SparkSession, path: str, first_doc: int | None = None, la
         pages = pages.where(F.col("first_doc") <= last_doc)
     rows = pages.join(sizes, ["part", "page"]).select(
         "doc_ids", "ends", "width", "dictionary", "blob", (F.col("start") + F.col("_before")).alias("start"))
-    docs = rows.mapInArrow(partial(_read, dictionaries=dictionaries), "doc_id long, start long, ids array<int>")
+    docs = rows.mapInArrow(partial(_read_into, dictionaries=dictionaries, function=function), schema)
     if first_doc is not None:
         docs = docs.where(F.col("doc_id") >= first_doc)
     return docs if last_doc is None else docs.where(F.col("doc_id") <= last_doc)
