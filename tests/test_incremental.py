@@ -77,14 +77,38 @@ def test_member_stream_equals_batch_ingest(spark, data_root, tmp_path):
         map(tuple, registry.rejects(registry.member_outcomes(members)).select("archive", "member").collect()))
 
 
-def test_upsert_rebuilds_a_year_lost_from_the_table(spark, data_root, tmp_path):
-    rows = _few_firms(spark, data_root)
-    tags = sorted(r[0] for r in rows.select("source_tag").distinct().collect())
-    table = FirmYearTable(spark, str(tmp_path / "t"))
+def test_upsert_repairs_parts_that_a_stopped_merge_left(spark, data_root, tmp_path):
+    rows = read_table(spark, f"{data_root}/sf0.001", "registry_snapshots").where("year = 2023")
+    tags = sorted(r[0] for r in rows.select("source_tag").distinct().collect())[:3]
+    rows = rows.where(F.col("source_tag").isin(tags))
+    table = FirmYearTable(spark, str(tmp_path / "t"), parts=2)
     for tag in tags:
         table.apply_archive(tag, rows.where(F.col("source_tag") == tag))
-    # Stand-in for a job stopped between removing and replacing a partition: drop the 2023 folder.
-    shutil.rmtree(tmp_path / "t" / "firm_year" / "year=2023")
-    tag_2023 = [r[0] for r in rows.where("year = 2023").select("source_tag").distinct().collect()][0]
-    table.apply_archive(tag_2023, rows.where(F.col("source_tag") == tag_2023))
+    # Stand-in for a merge stopped while it replaced files: one part is gone, another holds too few rows.
+    gone, halved = sorted((tmp_path / "t" / "firm_year" / "year=2023").glob("part=*"))
+    shutil.rmtree(gone)
+    name = halved.name.split("=")[1]
+    spark.read.parquet(str(halved)).limit(1).toPandas().to_parquet(tmp_path / "one.parquet")
+    shutil.rmtree(halved)
+    halved.mkdir()
+    shutil.move(tmp_path / "one.parquet", halved / "one.parquet")
+    table._mark([name], complete=False)
+    table.apply_archive(tags[0], rows.where(F.col("source_tag") == tags[0]))
+    assert_same_rows(_rows(table.read()), _rows(panel.firm_year(rows)))
+
+
+def test_upsert_rewrites_only_touched_parts_and_empties_them(spark, data_root, tmp_path):
+    rows = _few_firms(spark, data_root).where("year = 2023")
+    firm = rows.where("inn != '0000000000'").first().inn
+    table = FirmYearTable(spark, str(tmp_path / "t"), parts=64)
+    table.apply_archive("all", rows.where(F.col("inn") != firm))
+
+    def files():
+        return {str(f) for f in (tmp_path / "t" / "firm_year").rglob("*.parquet")}
+
+    before = files()
+    table.apply_archive("one", rows.where(F.col("inn") == firm))
+    assert len(before - files()) <= 1
     assert_same_rows(_rows(table.read()), _rows(panel.firm_year(rows)))
+    table.apply_archive("one", rows.where(F.lit(False)))
+    assert_same_rows(_rows(table.read()), _rows(panel.firm_year(rows.where(F.col("inn") != firm))))
