@@ -8,9 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, schema: StructType | None = None) -> DataFrame:
-    """Read ``{data_dir}/{name}.parquet``; with ``schema``, absent columns read as null."""
-    reader = spark.read.schema(schema) if schema is not None else spark.read
+def read_table(spark: SparkSession, data_dir: str, name: str, schema: StructType | None = None,
+               all_columns: bool = False) -> DataFrame:
+    """Read ``{data_dir}/{name}.parquet``; with ``schema``, absent columns read as null.
+
+    ``all_columns`` is for files whose columns differ, such as register years: the table has the columns of
+    all files, null where a file lacks one. Spark then reads every file's footer first.
+    """
+    reader = spark.read.schema(schema) if schema is not None else spark.read.option("mergeSchema", all_columns)
     return reader.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
