@@ -3,7 +3,8 @@
 Known forms are found by pattern. Beyond them, every long run of key characters is a candidate. A window
 slides over it and keeps the count of each character, so that its Shannon entropy is updated with each
 step and never computed anew. Windows above the threshold of the run's character class are joined to
-spans. Runs that match an allow-list, such as UUIDs, links, or a run of few different characters, are passed over.
+spans. Runs that match an allow-list, such as UUIDs, and runs made of words and numbers are passed over.
+Words are told from random letters by their letter pairs: at least half of them are common ones.
 """
 
 from __future__ import annotations
@@ -26,10 +27,53 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % WINDOW)
 
 # Character classes of candidates, the narrowest first, with the bits per character that a window needs.
-CLASSES = ((re.compile(r"[0-9]+"), 3.0), (re.compile(r"[0-9a-fA-F]+"), 3.2), (re.compile(r"[A-Za-z]+"), 4.1), (re.compile(r".+"), 3.7))
-# Runs that look random but are no secrets: UUIDs, dates and times, paths of words, separators.
-ALLOWED = (r"[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}", r"\d{4}-\d\d-\d\d[T_-][\d-]+",
-           r"[A-Za-z]*([/_=+-]+[A-Za-z]*)*", r"[0-9/_=+-]+")
+CLASSES = ((re.compile(r"[0-9/_=+-]+"), 3.0), (re.compile(r"[0-9a-fA-F]+"), 3.2), (re.compile(r"[A-Za-z/_=+-]+"), 3.2), (re.compile(r".+"), 3.7))
+# Runs that look random but are no secrets: UUIDs, dates and times.
+ALLOWED = (r"[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}", r"\d{4}-\d\d-\d\d[T_-][\d-]+")
+
+# Each letter with those that often follow it in English, German, French and Spanish: five in six pairs of their
+# words, but only one in four of random letters.
+_FOLLOWERS = ("abcdgiklmnprstu baeiloru caehikort daeiou eacdfgilmnprstx faeio gaeioru haeio iabcdefglmnorstvz kaeo laeilotuy mabeiopu "
+              "nacdegiostu ocdlmnprstu paeiloru qu radeimorstu sacehiopstu taehiorstu uaeilmnrst vaei wae ya zae")
+_COMMON_PAIRS = frozenset(group[0] + after for group in _FOLLOWERS.split() for after in group[1:])
+_PART = re.compile(r"[A-Za-z0-9]+")
+_PIECE = re.compile(r"[A-Za-z]+|[0-9]+")
+_PLAIN = re.compile(r"[A-Z]?[a-z]{3,}|[A-Z]{4,}|[0-9]{4,}")
+# Fewer letters say too little about their pairs.
+_TELLING = 8
+
+
+def _like_words(pieces: list[str]) -> bool:
+    """Whether at least half of the letter pairs are common ones; too few letters count as words."""
+    pairs = [a + b for piece in pieces if piece.isalpha() for a, b in zip(piece.lower(), piece[1:].lower())]
+    return len(pairs) < _TELLING - 1 or 2 * sum(pair in _COMMON_PAIRS for pair in pairs) >= len(pairs)
+
+
+def _strange(part: str) -> bool:
+    pieces = _PIECE.findall(part)
+    return len(pieces) > 3 or any(piece.isdigit() and len(piece) >= WINDOW for piece in pieces) or not _like_words(pieces)
+
+
+def suspect_range(run: str) -> tuple[int, int]:
+    """The range of ``run`` that is not made of words and numbers; an empty one if all of it is.
+
+    Plain words and numbers before and after the range are left out, so a key behind a path does not
+    take the path with it.
+    """
+    if any(c.isdigit() for c in run) and any(c.isalpha() for c in run):
+        return 0, len(run)
+    parts = list(_PART.finditer(run))
+    strange = [i for i, part in enumerate(parts) if _strange(part[0])]
+    if not strange:
+        pieces = [_PIECE.findall(part[0]) for part in parts]
+        plain = 2 * sum(len(p) > 1 for p in pieces) <= len(parts) and _like_words([piece for p in pieces for piece in p])
+        return (0, 0) if plain else (0, len(run))
+    first, last = strange[0], strange[-1]
+    while first and not _PLAIN.fullmatch(parts[first - 1][0]):
+        first -= 1
+    while last + 1 < len(parts) and not _PLAIN.fullmatch(parts[last + 1][0]):
+        last += 1
+    return parts[first].start() if first else 0, parts[last].end() if last + 1 < len(parts) else len(run)
 
 
 def random_spans(text: str, window: int = WINDOW, threshold: float = 3.7) -> list[tuple[int, int]]:
@@ -60,9 +104,11 @@ def find_secrets(text: str, allowed: re.Pattern) -> list[tuple[str, int, int]]:
         found += [("access", *m.span()) for m in _ACCESS.finditer(text) if len(m[0]) >= 20]
     found += [("hex", *m.span()) for m in _HEX.finditer(text)]
     for m in _CANDIDATE.finditer(text):
-        if not allowed.fullmatch(m[0]):
-            threshold = next(bits for form, bits in CLASSES if form.fullmatch(m[0]))
-            found += [("entropy", m.start() + a, m.start() + b) for a, b in random_spans(m[0], WINDOW, threshold)]
+        begin, end = (0, 0) if allowed.fullmatch(m[0]) else suspect_range(m[0])
+        if end - begin >= WINDOW:
+            run, at = m[0][begin:end], m.start() + begin
+            threshold = next(bits for form, bits in CLASSES if form.fullmatch(run))
+            found += [("entropy", at + a, at + b) for a, b in random_spans(run, WINDOW, threshold)]
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 

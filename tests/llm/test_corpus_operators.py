@@ -131,6 +131,18 @@ def test_secrets_by_hand(spark):
     assert key not in masked[0].text and masked[0].text.endswith("the end") and masked[3].text is None
 
 
+def random_strings(text):
+    return [text[a:b] for kind, a, b in secrets.find_secrets(text, re.compile("|".join(secrets.ALLOWED))) if kind == "entropy"]
+
+
+def test_random_letters_are_secrets_and_rules_are_not():
+    # Made-up keys.
+    for key in ("QkfTzbRwpLmXcVnHjdWqGsYtBvKzNrJxPfDhCwMl", "xkqjzvbnwtrplmdfghscqzkvbxjw", "83920174650918273645"):
+        assert random_strings(f"here {key} ends") == [key]
+    for text in ("-" * 5000 + "2024", "=" * 300, "Donaudampfschifffahrtsgesellschaftskapitaen", "and-some-long-words-here", "2024-01-02/2024-03-04/2025"):
+        assert random_strings(text) == []
+
+
 def test_fingerprints_keep_the_match_guarantee(spark):
     def choose(text):
         units = list(text) if len(text) < winnowing.SHORT_TEXT else WORD.findall(text)
