@@ -60,8 +60,6 @@ def suspect_range(run: str) -> tuple[int, int]:
     Plain words and numbers before and after the range are left out, so a key behind a path does not
     take the path with it.
     """
-    if any(c.isdigit() for c in run) and any(c.isalpha() for c in run):
-        return 0, len(run)
     parts = list(_PART.finditer(run))
     strange = [i for i, part in enumerate(parts) if _strange(part[0])]
     if not strange:

@@ -143,6 +143,15 @@ def test_random_letters_are_secrets_and_rules_are_not():
         assert random_strings(text) == []
 
 
+def test_links_and_paths_are_no_secrets_but_keys_in_them_are():
+    for text in ("https://example.com/2024/05/how-to-bake-sourdough-bread", "https://example.org/wiki/List_of_Nobel_laureates_2023",
+                 "/usr/local/lib/python3/site-packages/numpy/core/tests/test_numeric.py", "https://example.com/news/world-europe-56720589"):
+        assert random_strings(text) == []
+    # A made-up key.
+    key = "k9Xw2Pq7Lm4Zt8Rv1Yb6Nc3Hd5"
+    assert random_strings(f"https://example.com/shared/folder/{key}") == [key]
+
+
 def test_fingerprints_keep_the_match_guarantee(spark):
     def choose(text):
         units = list(text) if len(text) < winnowing.SHORT_TEXT else WORD.findall(text)
