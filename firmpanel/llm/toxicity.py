@@ -5,13 +5,15 @@ place of letters all become plain letters. An Aho-Corasick automaton then finds
 the start of a word in one pass. Hits inside an exception phrase do not count. The sum of weights is
 divided by the text's length, and a calibration table turns it into a probability.
 
-The lexicon is learned from labelled documents: word beginnings that occur in many toxic texts and in
-hardly any other, weighted by the logarithm of that ratio. An entry must also stand before many
-different words: what merely comes with copies of one toxic text does not.
+The lexicon is learned from labelled documents: word beginnings, and short words as a whole, that a far
+larger share of toxic texts than of others holds, weighted by the logarithm of that ratio. Chance must
+hardly explain the difference; some clean texts with an insult do no harm. For this, texts count once for
+each different word that follows the entry: what merely comes with copies of one toxic text fails.
 """
 
 from __future__ import annotations
 
+import re
 import unicodedata
 from collections import Counter
 from collections.abc import Iterator
@@ -27,6 +29,7 @@ from firmpanel.llm.labelled import labelled_sample
 
 SAMPLE_ROWS = 20_000
 LEXICON_ENTRIES = 2_000
+# Letters of a word beginning; a shorter word counts as a whole, with the space after it.
 SHORTEST, LONGEST = 4, 12
 CHANCE = 1e-6
 LEAST_TEXTS = 3
@@ -86,7 +89,7 @@ def weight_density(text: str, automaton: ahocorasick.Automaton | None) -> float:
     """The weight of lexicon entries per hundred words, on a logarithmic scale."""
     if automaton is None:
         return 0.0
-    folded = f" {fold(text)}"
+    folded = f" {fold(text)} "
     hits, safe = {}, []
     for end, (length, weight) in automaton.iter(folded):
         if weight:
@@ -94,19 +97,27 @@ def weight_density(text: str, automaton: ahocorasick.Automaton | None) -> float:
         else:
             safe.append((end - length, end))
     total = sum(w for at, w in hits.items() if not any(a <= at <= b for a, b in safe))
-    return float(np.log1p(100 * total / (1 + folded.count(" ")))) if total else 0.0
+    return float(np.log1p(100 * total / folded.count(" "))) if total else 0.0
 
 
-def _beginnings(text: str) -> set[str]:
-    return {w[:n] for w in set(fold(text).split()) for n in range(SHORTEST, min(len(w), LONGEST) + 1)}
+def _words(text: str, exceptions: tuple[str, ...]) -> list[str]:
+    """The folded words of a text without its exception phrases."""
+    folded = fold(text)
+    if exceptions:
+        folded = re.sub(rf"(?<!\S)(?:{'|'.join(re.escape(fold(e)) for e in exceptions)})\S*", " ", folded)
+    return folded.split()
 
 
-def _count(batches: Iterator[pa.RecordBatch], only: frozenset[str] | None) -> Iterator[pa.RecordBatch]:
+def _beginnings(word: str) -> list[str]:
+    return [word[:n] for n in range(SHORTEST, min(len(word), LONGEST) + 1)] or [f"{word} "]
+
+
+def _count(batches: Iterator[pa.RecordBatch], only: frozenset[str] | None, exceptions: tuple[str, ...]) -> Iterator[pa.RecordBatch]:
     """In how many texts of this task each word beginning occurs."""
     counts: Counter = Counter()
     for batch in batches:
         for text in batch.column(0).to_pylist():
-            found = _beginnings(text)
+            found = {b for word in set(_words(text, exceptions)) for b in _beginnings(word)}
             counts.update(found if only is None else found & only)
     yield pa.record_batch([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], names=["word", "n"])
 
@@ -118,28 +129,53 @@ def _densities(batches: Iterator[pa.RecordBatch], model: ToxicityModel) -> Itera
         yield pa.record_batch([batch.column(0), pa.array(found, pa.float64())], names=["doc_id", "density"])
 
 
+def _by_chance(toxic: int, clean: int, share: float) -> bool:
+    """Whether chance may explain that so many of the texts with a word are toxic, by Chernoff's bound."""
+    found = toxic / max(1, toxic + clean)
+    if found <= share:
+        return True
+    return toxic * np.log(found / share) + (clean * np.log((1 - found) / (1 - share)) if clean else 0.0) < -np.log(CHANCE)
+
+
+def _weight(toxic: int, clean: int, n_toxic: int, n_clean: int) -> float:
+    """The logarithm of the ratio of rates in toxic and in clean texts; 0 if it is small or due to chance."""
+    weight = np.log((max(0, toxic) + 0.5) / (n_toxic + 1)) - np.log((max(0, clean) + 0.5) / (n_clean + 1))
+    share = (n_toxic + 1) / (n_toxic + n_clean + 2)
+    return 0.0 if weight <= 2 or _by_chance(max(0, toxic), max(0, clean), share) else float(weight)
+
+
 def _marks(toxic: dict[str, int], clean: dict[str, int], n_toxic: int, n_clean: int) -> dict[str, float]:
-    """Weights of the word beginnings that mark toxic texts; of nested ones the longest that loses little."""
-    weights = {}
-    for word, n in toxic.items():
-        weight = np.log((n + 0.5) / (n_toxic + 1)) - np.log((clean.get(word, 0) + 0.5) / (n_clean + 1))
-        if weight > 2 and clean.get(word, 0) <= 0.02 * n:
-            weights[word] = float(weight)
-    longer: dict[str, int] = {}
+    """Weights of the word beginnings that mark toxic texts; of nested ones the longest that loses little.
+
+    A beginning that marks nothing beyond what its most frequent continuation does gives way to that one.
+    """
+    weights = {word: weight for word, n in toxic.items() if (weight := _weight(n, clean.get(word, 0), n_toxic, n_clean))}
+    longer: dict[str, str] = {}
     for word in weights:
-        longer[word[:-1]] = max(longer.get(word[:-1], 0), toxic[word])
-    exact = {w: v for w, v in weights.items() if longer.get(w, 0) < 0.9 * toxic[w]}
+        if toxic[word] > toxic.get(longer.get(word[:-1], ""), 0):
+            longer[word[:-1]] = word
+
+    def stands(word: str) -> bool:
+        if not (after := longer.get(word)):
+            return True
+        rest = toxic[word] - toxic[after], clean.get(word, 0) - clean.get(after, 0)
+        return toxic[after] < 0.9 * toxic[word] and _weight(*rest, n_toxic, n_clean) > 0
+
+    exact = {w: v for w, v in weights.items() if stands(w)}
     return {w: v for w, v in exact.items() if not any(w[:n] in exact for n in range(SHORTEST, len(w)))}
 
 
-def _settings(batches: Iterator[pa.RecordBatch], only: frozenset[str]) -> Iterator[pa.RecordBatch]:
-    """Each entry of ``only`` that begins a word, with the word after it."""
+def _settings(batches: Iterator[pa.RecordBatch], only: frozenset[str], exceptions: tuple[str, ...]) -> Iterator[pa.RecordBatch]:
+    """Each entry of ``only`` that begins a word, with the word after its first place in each text."""
     found = set()
     for batch in batches:
         for text in batch.column(0).to_pylist():
-            words = fold(text).split()
-            found.update((w[:n], after) for w, after in zip(words, [*words[1:], ""])
-                         for n in range(SHORTEST, min(len(w), LONGEST) + 1) if w[:n] in only)
+            words = _words(text, exceptions)
+            first: dict[str, str] = {}
+            for word, after in zip(words, [*words[1:], ""]):
+                for entry in only.intersection(_beginnings(word)):
+                    first.setdefault(entry, after)
+            found.update(first.items())
     words, after = zip(*found) if found else ((), ())
     yield pa.record_batch([pa.array(words, pa.string()), pa.array(after, pa.string())], names=["word", "after"])
 
@@ -155,18 +191,19 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, label: str = "toxic",
     sizes = {r.label: r["count"] for r in rows.groupBy("label").count().collect()}
     n_clean, n_toxic = sizes.get(0, 0), sizes.get(1, 0)
     share = (n_toxic + 1) / (n_toxic + n_clean + 2)
-    least = int(np.ceil(np.log(CHANCE) / np.log(share)))
 
     def counted(value: int, only: frozenset[str] | None, least: int) -> dict[str, int]:
-        found = rows.where(F.col("label") == value).select("text").mapInArrow(partial(_count, only=only), "word string, n long")
+        found = rows.where(F.col("label") == value).select("text").mapInArrow(partial(_count, only=only, exceptions=exceptions), "word string, n long")
         found = found.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
         return {r.word: r.n for r in found.orderBy(F.desc("n"), "word").limit(50 * LEXICON_ENTRIES).collect()}
 
     toxic = counted(1, None, LEAST_TEXTS)
-    weights = _marks(toxic, counted(0, frozenset(toxic), 1), n_toxic, n_clean)
-    settings = rows.where("label = 1").select("text").mapInArrow(partial(_settings, only=frozenset(weights)), "word string, after string")
-    varied = settings.groupBy("word").agg(F.count_distinct("after").alias("n")).where(F.col("n") >= least)
-    entries = sorted((r.word for r in varied.collect()), key=lambda w: (-toxic[w], w))[:LEXICON_ENTRIES]
+    clean = counted(0, frozenset(toxic), 1)
+    weights = _marks(toxic, clean, n_toxic, n_clean)
+    settings = rows.where("label = 1").select("text").mapInArrow(
+        partial(_settings, only=frozenset(weights), exceptions=exceptions), "word string, after string")
+    varied = settings.groupBy("word").agg(F.count_distinct("after").alias("n")).collect()
+    entries = sorted((r.word for r in varied if not _by_chance(r.n, clean.get(r.word, 0), share)), key=lambda w: (-toxic[w], w))[:LEXICON_ENTRIES]
     model = ToxicityModel({w: weights[w] for w in entries}, exceptions)
 
     found = rows.select(F.col("label").cast("long"), "text").mapInArrow(partial(_densities, model=model), "doc_id long, density double").toPandas()

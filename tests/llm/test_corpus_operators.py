@@ -188,6 +188,25 @@ def test_disguised_words_and_exceptions():
     assert toxicity.weight_density("the trash can is full", found) == 0 and toxicity.weight_density("", found) == 0
 
 
+def test_lexicon_survives_noisy_labels_and_exceptions(spark):
+    # Made-up texts: one in twenty clean ones is quoted or labelled wrongly, and many mention a trash can.
+    chance = random.Random(8)
+    words = ["".join(chance.choices("bcdelmnoprst", k=chance.randint(2, 7))) for _ in range(300)]
+    rows, labels = [], []
+    for i in range(3000):
+        own, toxic = chance.choices(words, k=30), i % 8 == 0
+        if toxic or i % 20 == 1:
+            own[chance.randrange(29)] = ("idiot", "trash", "git")[i // 8 % 3]
+        elif i % 3 == 0:
+            own[5:7] = "trash", "can"
+        rows.append((i, " ".join(own)))
+        labels.append((i, int(toxic)))
+    model = toxicity.fit_toxicity_model(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, toxic int"))
+    found = model.automaton()
+    assert all(toxicity.weight_density(f"you {w} there", found) > 0 for w in ("idiot", "trash", "git"))
+    assert all(toxicity.weight_density(t, found) == 0 for t in ("the trash can there", "a gitter there", " ".join(words)))
+
+
 def test_empty_tables_and_null_ids(spark, docs, empty, tmp_path):
     labels = spark.createDataFrame([(1, 1, 0), (2, None, None), (None, 0, 1)], "doc_id long, quality int, toxic int")
     odd = docs.select(F.when(F.col("doc_id") > 2, F.col("doc_id")).alias("doc_id"), "text", "source", "score").limit(12).union(
