@@ -24,13 +24,22 @@ def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     return drop_toxic(docs, fit_toxicity_model(docs, read_table(spark, data_dir, "labels")), TOXIC)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique ``_row``, since ids may be missing or repeated; written, so that it stays the same."""
+    return saved(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+
+
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates.
+    """Keep one row of each group of near duplicates: that with the smallest id, or any if none has one.
 
-    Groups share 80 % of their five-word shingles. Rows without an id all stay.
+    Groups share 80 % of their five-word shingles. Rows are compared by their texts alone, so a repeated
+    id neither saves a copy nor costs a text of its own.
     """
-    dropped = near_duplicates(docs).where("NOT kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("_no_id"), "doc_id", "_row"))
+    kept = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first.alias("_first")).select("_first._row")
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

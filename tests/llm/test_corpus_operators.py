@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from firmpanel.llm import components, minhash, mixing, quality_model, quality_rules, repeated_passages, secrets, token_store, toxicity, winnowing, word_bpe
 from firmpanel.sources.tables import read_table
 
@@ -117,6 +118,14 @@ def test_mix_comes_near_its_targets(spark, data_root):
     assert found.agg(F.max("copies")).first()[0] <= 2
 
 
+def test_one_row_of_each_group_of_near_duplicates_stays(spark):
+    # Made-up texts: a to d differ throughout.
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(40)) for x in "abcd")
+    rows = [(1, a), (1, a), (None, b), (None, b), (2, c), (3, a), (3, d), (None, c), (None, None), (4, "")]
+    found = corpus_pipeline.without_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert Counter(map(tuple, found)) == Counter([(1, a), (None, b), (2, c), (3, d), (None, None), (4, "")])
+
+
 def test_secrets_by_hand(spark):
     # Made-up credentials.
     key = "AKIA" + "Q7ZP4KX2M9RT5WVB"
