@@ -43,15 +43,16 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = 1.5, most: float = 2.0,
-                seed: int = 17) -> DataFrame:
+                seed: int = 17, keep: tuple[str, ...] = ()) -> DataFrame:
     """``doc_id, source, size, source_size, target, copies`` for each row of ``docs(doc_id, text, source)``.
 
     ``copies`` is how often the mix takes the document: ``target / source_size`` on average, rounded down
     or up. Reruns agree. A null source is a source of its own; a null or empty text has size 0. Rows with
-    equal source, size and id may be served in any order. Other columns are ignored.
+    equal source, size and id are served in order of the ``keep`` columns, which the result has as well.
+    Other columns are ignored.
     """
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), word_count().alias("size"))
-    order = ["source", "size", "_mixed", "doc_id"]
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), word_count().alias("size"), *keep)
+    order = ["source", "size", "_mixed", "doc_id", *keep]
     rows = in_ranges(rows.withColumn("_mixed", F.xxhash64("doc_id", F.lit(seed))), order)
     targets = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most)
     placed = running_total(rows, F.lit(1), order[1:], ["source"], "_before")
@@ -61,4 +62,4 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: fl
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     offset = F.pmod(F.xxhash64(F.coalesce("source", F.lit("")), F.lit(seed)), F.lit(1 << 30)) / F.lit(float(1 << 30))
     copies = F.floor(offset + rate * (F.col("_before") + 1)) - F.floor(offset + rate * F.col("_before"))
-    return placed.select("doc_id", "source", "size", "source_size", "target", copies.cast("long").alias("copies"))
+    return placed.select("doc_id", "source", "size", "source_size", "target", copies.cast("long").alias("copies"), *keep)

@@ -126,6 +126,15 @@ def test_one_row_of_each_group_of_near_duplicates_stays(spark):
     assert Counter(map(tuple, found)) == Counter([(1, a), (None, b), (2, c), (3, d), (None, None), (4, "")])
 
 
+def test_mixed_rows_without_ids_come_near_the_targets(spark):
+    rows = [(None if i % 2 else 5, "word " * (1 + i % 7) + str(i), f"s{i % 3}") for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    words = F.sum(mixing.word_count()).alias("words")
+    targets = {r.source: r.target for r in mixing.mix_sources(docs).select("source", "target").distinct().collect()}
+    taken = {r.source: r.words for r in corpus_pipeline.mixed_sources(spark, docs, "").groupBy("source").agg(words).collect()}
+    assert all(abs(taken[s] - targets[s]) <= 8 for s in targets)
+
+
 def test_secrets_by_hand(spark):
     # Made-up credentials.
     key = "AKIA" + "Q7ZP4KX2M9RT5WVB"
