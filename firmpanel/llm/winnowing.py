@@ -1,13 +1,13 @@
 """Document fingerprints by winnowing, in Spark's own functions.
 
-A text is cut into units: words, or characters if it is short. Every run of ``GRAM`` units gets a hash.
-Of each ``WINDOW`` consecutive hashes the smallest is chosen, the rightmost at ties, with its position.
-Any run of ``GRAM + WINDOW - 1`` units that two texts of one kind share therefore leaves a common hash
+Every run of ``GRAM`` characters gets a hash, whatever the text's length or script; white space counts as
+one space. Of each ``WINDOW`` consecutive hashes the smallest is chosen, the rightmost at ties, with its
+position. Any run of ``GRAM + WINDOW - 1`` characters that two texts share therefore leaves a common hash
 in both fingerprints.
 
 A chosen hash and its position share one 64-bit number: 40 bits of hash above 24 bits that count down
-with the position, so that the plain minimum prefers the right one. Both sizes are powers of two: hashes
-of runs and minima of windows are then built by doubling, with each value used once per round.
+with the position, so that the plain minimum prefers the right one. The window is a power of two: its
+minima are then built by doubling, with each value used once per round.
 """
 
 from __future__ import annotations
@@ -16,10 +16,12 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-GRAM = 4
-WINDOW = 8
-SHORT_TEXT = 200
+GRAM = 8
+WINDOW = 4
 _PLACES = (1 << 24) - 1
+# Pieces of a text, each with the start of the next, so that every run lies in one of them. Finding a character
+# takes a walk from the start of a string, which is short in a piece.
+_PIECES = r"(?s)(?=(.{%d,%d})).{1,64}" % (GRAM, 64 + GRAM - 1)
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -42,15 +44,21 @@ def fingerprint(text: Column) -> Column:
     """The chosen hashes with their positions, as an array of longs in text order.
 
     Equal texts have equal fingerprints. A null, empty or blank text has an empty one; a text with fewer
-    than ``GRAM`` units or fewer than ``WINDOW`` hashes has at least one entry. Beyond 16 million units
-    positions start again from 0.
+    than ``GRAM`` characters or fewer than ``WINDOW`` hashes has at least one entry. Positions count
+    characters after white space is made single and cut off at both ends; beyond 16 million they start
+    again from 0.
     """
-    text = F.coalesce(text.cast("string"), F.lit(""))
-    units = F.when(F.length(text) < SHORT_TEXT, F.split(text, "")).otherwise(F.split(text, r"[\x20\x09-\x0D]+"))
-    units = F.when(F.trim(F.regexp_replace(F.substring(text, 1, SHORT_TEXT), r"[\x09-\x0D]", " ")) == "",
-                   F.filter(units, lambda u: ~F.rlike(u, F.lit(r"^[\x20\x09-\x0D]*$")))).otherwise(units)
-    hashes = _doubled(F.transform(units, lambda u: F.xxhash64(u)), lambda a, b: F.xxhash64(a, b), GRAM)
-    placed = F.transform(hashes, lambda h, i: h.bitwiseAND(F.lit(~_PLACES)).bitwiseOR(
+    text = F.trim(F.regexp_replace(F.coalesce(text.cast("string"), F.lit("")), r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+", " "))
+
+    def pieces(text: Column) -> Column:
+        found = F.regexp_extract_all(text, F.lit(_PIECES), F.lit(1))
+        return F.when(F.length(text) >= GRAM, found).when(text == "", F.array().cast("array<string>")).otherwise(F.array(text))
+
+    def hashes(piece: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length(piece) - (GRAM - 1), F.lit(1)))
+        return F.transform(starts, lambda i: F.xxhash64(F.substring(piece, i, F.lit(GRAM))))
+
+    placed = F.transform(F.flatten(F.transform(_let(text, pieces), hashes)), lambda h, i: h.bitwiseAND(F.lit(~_PLACES)).bitwiseOR(
         F.lit(_PLACES) - i.cast("long").bitwiseAND(F.lit(_PLACES))))
     return F.array_distinct(_doubled(placed, lambda a, b: F.least(a, b), WINDOW))
 

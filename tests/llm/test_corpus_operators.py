@@ -171,17 +171,25 @@ def test_links_and_paths_are_no_secrets_but_keys_in_them_are():
 
 
 def test_fingerprints_keep_the_match_guarantee(spark):
-    def choose(text):
-        units = list(text) if len(text) < winnowing.SHORT_TEXT else WORD.findall(text)
-        return len(units)
     shared = " ".join(f"w{i}" for i in range(winnowing.GRAM + winnowing.WINDOW - 1))
     a, b = (f"{' '.join(f'{c}{i}' for i in range(60))} {shared} {' '.join(f'{c}x{i}' for i in range(60))}" for c in "pq")
-    assert choose(a) > 100
     rows = spark.createDataFrame([(a, b), (a, a), ("", None), ("a", "b")], "a string, b string")
     like = [r[0] for r in rows.select(winnowing.likeness(winnowing.fingerprint(F.col("a")), winnowing.fingerprint(F.col("b")))).collect()]
     assert 0 < like[0] < 0.5 and like[1:] == [1.0, 1.0, 0.0]
 
 
+def test_fingerprints_match_across_lengths_and_without_spaces(spark):
+    chance = random.Random(5)
+    long = " ".join("".join(chance.choices("abcdefghij", k=5)) for _ in range(35))
+    unspaced = "".join(chr(0x4E00 + chance.randrange(3000)) for _ in range(400))
+    shared = "".join(chance.choices("klmnop", k=winnowing.GRAM + winnowing.WINDOW - 1))
+    pairs = [(long, long[:157] + "another end of the text"[:20]), (unspaced, unspaced[:200] + "x" + unspaced[201:]),
+             (f"ab {shared} cd", f"{'q' * 300}{shared}{'r' * 300}"), ("\U0001F600" * 3 + shared, shared), (long.replace(" ", "\n "), long)]
+    like = winnowing.likeness(winnowing.fingerprint(F.col("a")), winnowing.fingerprint(F.col("b")))
+    found = [r[0] for r in spark.createDataFrame(pairs, "a string, b string").select(like).collect()]
+    assert found[0] > 0.5 and found[1] > 0.9 and found[2] > 0 and found[3] > 0 and found[4] == 1
+
+
 def held_out_rows(spark, data_root):
     docs, labels = (read_table(spark, f"{data_root}/sf0.1", t) for t in ("documents", "labels"))
     held = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 1
