@@ -9,7 +9,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from firmpanel.llm import (minhash, mixing, quality_model, quality_rules, repeated_passages, secrets, token_store, toxicity, word_bpe)
+from firmpanel.llm import (embedding_whitening, minhash, mixing, quality_model, quality_rules, repeated_passages, secrets, token_store, toxicity,
+                           url_filter, word_bpe)
 from firmpanel.session import fresh_dir
 from firmpanel.sources.tables import read_table
 
@@ -100,3 +101,22 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix of all sources takes from every document."""
     found = mixing.mix_sources(read_table(spark, data_dir, "documents"))
     return found.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")
+
+
+# Whole domains and single languages of sites that are known to be good or bad.
+URL_RULES = [url_filter.Rule("allow", "com"), url_filter.Rule("block", "example.com", "/en/"), url_filter.Rule("allow", "www.example.com", "/en/"),
+             url_filter.Rule("block", "net", "/es/"), url_filter.Rule("block", "net", "/fr/")]
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pages to keep by their addresses: by rules where one fits, by what these have in common elsewhere."""
+    return url_filter.judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's value on each of the 32 components that vary most, scaled to variance one."""
+    rows, fitted = embedding_whitening.whiten_embeddings(read_table(spark, data_dir, "embeddings"), most=32)
+    explained = F.array(*[F.lit(float(share)) for share in fitted.explained]).cast("array<double>")
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("_place", "whitened")).select(
+        "vec_id", (F.col("_place") + 1).alias("component"), F.lit(fitted.count).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("_place")).alias("explained"), F.lit(fitted.identity_error).alias("identity_error"))
