@@ -77,6 +77,14 @@ def change_log(rows: DataFrame, attributes: tuple[str, ...] = ("category", "regi
             .select("inn", "year", "month", "c.attribute", "c.old_value", "c.new_value"))
 
 
+def month_states(rows: DataFrame) -> DataFrame:
+    """One row per ``(inn, year, month)`` with the smallest non-null value of each column in that month."""
+    return (rows.groupBy("inn", "year", "month")
+            .agg(F.min("category").alias("category"), F.min("region").alias("region"),
+                 F.min("main_OKVED").alias("main_OKVED"), F.min(nan_to_null("headcount")).alias("headcount"),
+                 F.max(F.col("license") == "1").alias("licensed")))
+
+
 def state_as_of(rows: DataFrame, as_of_year: int | None = None, as_of_month: int | None = None) -> DataFrame:
     """Each firm's latest month on or before the given month, with its values in that month.
 
@@ -86,11 +94,7 @@ def state_as_of(rows: DataFrame, as_of_year: int | None = None, as_of_month: int
     """
     if as_of_year is not None:
         rows = rows.where(month_index() <= as_of_year * 12 + (as_of_month or 12) - 1)
-    monthly = (rows.groupBy("inn", "year", "month")
-               .agg(F.min("category").alias("category"), F.min("region").alias("region"),
-                    F.min("main_OKVED").alias("main_OKVED"), F.min(nan_to_null("headcount")).alias("headcount"),
-                    F.max(F.col("license") == "1").alias("licensed")))
-    latest = monthly.groupBy("inn").agg(F.max(F.struct("year", "month", "category", "region", "main_OKVED",
+    latest = month_states(rows).groupBy("inn").agg(F.max(F.struct("year", "month", "category", "region", "main_OKVED",
                                                        "headcount", "licensed")).alias("s"))
     return latest.select("inn", "s.year", "s.month", "s.category", "s.region", "s.main_OKVED", "s.headcount",
                          F.when(F.col("s.licensed"), F.lit("1")).otherwise(F.lit("2")).alias("license"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from firmpanel.functions.statements import in_cohort, safe_ratio, stability_ratios
 from firmpanel.operators.stats import group_percentiles, wide_percentiles
 from firmpanel.schemas import COHORT_COLUMNS
+from firmpanel.session import saved
 
 RATIOS = ["equity_ratio", "current_ratio", "roa", "debt_ratio"]
 
@@ -175,7 +176,7 @@ def two_way_demeaned_panel(statements: DataFrame) -> DataFrame:
     ``r_t`` sums the firm-demeaned returns of year ``t``. Spark computes ``N``, ``C`` and ``r`` in one
     aggregate of ``T`` rows; the Spark driver solves the ``T x T`` system (its size is set by the number of
     years, not by the data) and the residuals follow from a per-firm window. The firm-year panel is
-    read three times, so it is checkpointed once to the shared checkpoint folder.
+    read three times, so it is written once to the shared folder.
     """
     roa = safe_ratio(F.col("line_2400"), F.col("line_1600"))
     panel = (statements.where(in_cohort()).select("inn", "year", roa.alias("v"))
@@ -183,7 +184,8 @@ def two_way_demeaned_panel(statements: DataFrame) -> DataFrame:
     per_firm = Window.partitionBy("inn")
     panel = panel.select("inn", "year", "roa", F.count("*").over(per_firm).alias("n_i"),
                          F.avg("roa").over(per_firm).alias("mean_i"),
-                         F.collect_set("year").over(per_firm).alias("years_i")).checkpoint()
+                         F.collect_set("year").over(per_firm).alias("years_i"))
+    panel = saved(panel, "demeaned")
     years = sorted(r[0] for r in panel.select("year").distinct().collect())
     if not years:
         return panel.select("inn", "year", "roa", F.lit(0.0).alias("resid")).limit(0)

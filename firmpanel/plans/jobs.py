@@ -8,12 +8,15 @@ schema explicitly, so an empty target reads as an empty table.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
-from firmpanel.operators import panel, quality, registry, statements
-from firmpanel.plans.writes import replace_owned, write_partitions
-from firmpanel.schemas import COHORT_COLUMNS, SNAPSHOT_CORE, SNAPSHOT_WIDE
+from firmpanel.operators import panel, quality, registry, statements, support
+from firmpanel.plans.writes import replace_owned, subfolders, write_partitions
+from firmpanel.schemas import COHORT_COLUMNS, SNAPSHOT_COLUMNS, SNAPSHOT_CORE, SNAPSHOT_WIDE
+from firmpanel.sources.archives import read_archives
 
 INGEST_SCHEMA = T.StructType(list(SNAPSHOT_CORE.fields) + [T.StructField("source_tag", T.StringType())])
 REJECTS_SCHEMA = T.StructType([
@@ -61,6 +64,32 @@ def ingest_registry_wide(spark: SparkSession, members: DataFrame, rows_path: str
     return _ingest(spark, members, rows_path, rejects_path, WIDE_INGEST_SCHEMA, wide=True)
 
 
+def ingest_archives(spark: SparkSession, folder: str, rows_path: str, rejects_path: str) -> DataFrame:
+    """``ingest_registry`` of every ZIP archive directly in ``folder``, which may lie on any storage that Spark reads.
+
+    A member that cannot be unpacked is rejected alone; a file that is no readable archive stops the job before
+    anything is written. Later deliveries may come in a folder of their own: only the source tags of the archives found are replaced.
+    """
+    return ingest_registry(spark, read_archives(spark, folder), rows_path, rejects_path)
+
+
+def stack_years(spark: SparkSession, folder: str, target: str) -> DataFrame:
+    """Stack the yearly datasets below ``folder`` into one, written by year and month.
+
+    Each subfolder is a dataset with columns of its own. Columns match by name; the result has those of all years, null
+    where a year lacks one, first the register's own in their usual order. Columns of one name must have types that Spark
+    can widen to a common one. Each year's layout is read from one of its files, so the number of files does not matter.
+    """
+    years = [spark.read.option("basePath", folder).parquet(path) for path in subfolders(spark, folder)]
+    if not years:
+        raise ValueError(f"no yearly datasets below {folder}")
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), years)
+    usual = [c for c in SNAPSHOT_COLUMNS if c in rows.columns]
+    rows = rows.select(*usual, *sorted(set(rows.columns) - set(usual)))
+    replace_owned(rows, target, ["year", "month"], "year", whole=True)
+    return spark.read.schema(rows.schema).parquet(target).select(*rows.columns)
+
+
 def read_rejects(spark: SparkSession, rejects_path: str) -> DataFrame:
     """The rejects table written by ``ingest_registry``."""
     return spark.read.schema(REJECTS_SCHEMA).parquet(rejects_path).select(*REJECTS_SCHEMA.fieldNames())
@@ -76,10 +105,19 @@ def strict_cast(col: str, source: T.DataType, dtype: T.DataType) -> Column:
     return F.when(lost, F.raise_error(message).cast(dtype)).otherwise(c.cast(dtype)).alias(col)
 
 
-def conform_snapshots(spark: SparkSession, snapshots: DataFrame, target: str) -> DataFrame:
-    """Keep the nine core columns with their declared types and write them by year and month."""
-    conformed = snapshots.select(*[strict_cast(f.name, snapshots.schema[f.name].dataType, f.dataType) for f in SNAPSHOT_CORE.fields])
-    replace_owned(conformed, target, ["year", "month"], "year")
+def _of_years(snapshots: DataFrame, years: list[int] | None) -> DataFrame:
+    return snapshots if years is None else snapshots.where(F.col("year").isin([int(y) for y in years]))
+
+
+def conform_snapshots(spark: SparkSession, snapshots: DataFrame, target: str, years: list[int] | None = None) -> DataFrame:
+    """Keep the nine core columns with their declared types and write them by year and month.
+
+    The target then holds what ``snapshots`` does: a year or month that is gone from it goes from the target too. With
+    ``years`` only these are read and replaced.
+    """
+    rows = _of_years(snapshots, years)
+    conformed = rows.select(*[strict_cast(f.name, rows.schema[f.name].dataType, f.dataType) for f in SNAPSHOT_CORE.fields])
+    replace_owned(conformed, target, ["year", "month"], "year", years, whole=years is None)
     return spark.read.schema(SNAPSHOT_CORE).parquet(target).select(*SNAPSHOT_CORE.fieldNames())
 
 
@@ -116,17 +154,28 @@ def refresh_statements(spark: SparkSession, statements_df: DataFrame, target: st
 
 
 def quarantine_snapshots(spark: SparkSession, snapshots: DataFrame, valid_path: str,
-                         quarantine_path: str) -> DataFrame:
-    """Validate rows and write passing and failing rows to separate datasets; returns both, marked."""
-    checked = quality.validate(snapshots)
-    replace_owned(checked.where("valid"), valid_path, ["year", "month"], "year")
-    replace_owned(checked.where("NOT valid"), quarantine_path, ["year", "month"], "year")
+                         quarantine_path: str, years: list[int] | None = None) -> DataFrame:
+    """Validate rows and write passing and failing rows to separate datasets; returns both, marked.
+
+    Each input row is then in one of the two: rows that were corrected or removed since the last run leave the dataset
+    that held them. With ``years`` only these are read and replaced.
+    """
+    checked = quality.validate(_of_years(snapshots, years))
+    for rows, path in ((checked.where("valid"), valid_path), (checked.where("NOT valid"), quarantine_path)):
+        replace_owned(rows, path, ["year", "month"], "year", years, whole=years is None)
     schema = checked.schema
     return (spark.read.schema(schema).parquet(valid_path)
             .unionByName(spark.read.schema(schema).parquet(quarantine_path))
             .select(*checked.columns))
 
 
+def support_panel(spark: SparkSession, snapshots: DataFrame, statements_df: DataFrame, measures: DataFrame, target: str) -> DataFrame:
+    """The support study's panel, see ``operators.support``, written by year in place of the last one."""
+    rows = support.support_panel(panel.firm_year(snapshots), statements_df, measures)
+    replace_owned(rows, target, ["year"], "year", whole=True)
+    return spark.read.schema(rows.schema).parquet(target).select(*support.PANEL_COLUMNS)
+
+
 # DuckDB SQL over ``registry_snapshots``: the nine core columns as declared.
 CONFORM_SNAPSHOTS_SQL = """
 SELECT inn, CAST(year AS INTEGER) AS year, CAST(month AS INTEGER) AS month, CAST(inclusion_date AS DATE) AS inclusion_date,

@@ -1,7 +1,7 @@
 """Every job of the package as a function of ``(spark, data_dir)``.
 
-``data_dir`` holds the three source tables as ``registry_members.parquet``,
-``registry_snapshots.parquet`` and ``fin_statements.parquet``. Jobs that write go to a fresh folder
+``data_dir`` holds the source tables as ``registry_members.parquet``, ``registry_snapshots.parquet``,
+``fin_statements.parquet`` and ``support_measures.parquet``. Jobs that write go to a fresh folder
 below the cluster's shared checkpoint folder and return what they wrote, read back.
 """
 
@@ -9,16 +9,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from firmpanel.operators import counts, linkage, models, panel, presence, quality, registry, sampling, statements
+from firmpanel.operators import counts, linkage, matching, models, panel, presence, quality, registry, sampling, statements, support, support_effects
 from firmpanel.plans import jobs
 from firmpanel.plans.upsert import upsert_by_archive
 from firmpanel.schemas import MEMBER_SCHEMA, SNAPSHOT_COLUMNS, SNAPSHOT_WIDE
-from firmpanel.session import fresh_dir
+from firmpanel.session import fresh_dir, saved
 from firmpanel.sources.tables import read_declared, read_table
 from firmpanel.streaming import firm_year as firm_year_streaming
 from firmpanel.streaming import members as member_streaming
 
-MEMBERS, SNAPSHOTS, STATEMENTS = "registry_members", "registry_snapshots", "fin_statements"
+MEMBERS, SNAPSHOTS, STATEMENTS, MEASURES = "registry_members", "registry_snapshots", "fin_statements", "support_measures"
 
 
 def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -355,3 +355,42 @@ def firm_year_with_statements(spark: SparkSession, data_dir: str) -> DataFrame:
 def stability_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median stability ratios per year and size category, firms in both datasets."""
     return linkage.stability_by_category(_firm_years(spark, data_dir), _statements(spark, data_dir))
+
+
+# State support
+
+def support_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register data, stability ratios and state support of each firm-year, written by year."""
+    return jobs.support_panel(spark, _snapshots(spark, data_dir), _statements(spark, data_dir), read_table(spark, data_dir, MEASURES),
+                              fresh_dir(spark, "support-panel"))
+
+
+def support_register_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each legal entity's support with the firm's register state in the month it was granted."""
+    return support.register_state_at_support(_snapshots(spark, data_dir), read_table(spark, data_dir, MEASURES))
+
+
+def propensity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each firm without support so far is to get its first support in the next year."""
+    return matching.propensity_scores(support_panel(spark, data_dir))
+
+
+def _matched(panel_df: DataFrame) -> DataFrame:
+    return saved(matching.matched_controls(matching.propensity_scores(panel_df), k=3), "matched-controls")
+
+
+def matched_controls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three firms without support most like each supported firm in the year before its first support."""
+    return _matched(support_panel(spark, data_dir))
+
+
+def support_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Supported firms' ratios year by year before and after first support, beyond those of matched firms."""
+    panel_df = support_panel(spark, data_dir)
+    return support_effects.event_study(_matched(panel_df), panel_df)
+
+
+def support_effect_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The effect of first support on each stability ratio, by differences in differences with matched firms."""
+    panel_df = support_panel(spark, data_dir)
+    return support_effects.effect_estimate(_matched(panel_df), panel_df)

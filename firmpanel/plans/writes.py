@@ -36,13 +36,21 @@ def _partition_files(spark: SparkSession, path: str, depth: int) -> dict[tuple[s
     return {names: frozenset(st.getPath().getName() for st in fs.listStatus(folder)) for names, folder in folders.items()}
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Paths of the folders directly below ``path`` that hold data, in text order, listed without a job."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(root)
+    return sorted(st.getPath().toString() for st in found if st.isDirectory() and not st.getPath().getName().startswith(("_", ".")))
+
+
 def replace_owned(df: DataFrame, path: str, partition_by: list[str], owner: str,
-                  owned: Collection | None = None) -> None:
+                  owned: Collection | None = None, whole: bool = False) -> None:
     """``write_partitions``, after which ``df`` is all that its owners have under ``path``.
 
     ``owner`` is the partition column that says whose data a partition holds, such as the year or the source
     of a delivery. Partitions of the values in ``owned`` (default: those ``df`` has rows for) that got no new
-    rows are overwritten with none; other owners' partitions stay. A stopped run can be repeated.
+    rows are overwritten with none; other owners' partitions stay, unless ``df`` is the ``whole`` dataset. A
+    stopped run can be repeated.
     """
     spark, level = df.sparkSession, partition_by.index(owner)
     before = _partition_files(spark, path, len(partition_by))
@@ -54,7 +62,10 @@ def replace_owned(df: DataFrame, path: str, partition_by: list[str], owner: str,
     def value(names: tuple[str, ...]) -> str:
         return unquote(names[level].split("=", 1)[1])
 
-    mine = {value(n) for n, files in after.items() if before.get(n) != files} if owned is None else {str(v) for v in owned}
+    if whole:
+        mine = {value(n) for n in before}
+    else:
+        mine = {value(n) for n, files in after.items() if before.get(n) != files} if owned is None else {str(v) for v in owned}
     # Only a folder that was emptied before has its own success marker.
     stale = [n for n, files in before.items() if after.get(n) == files and value(n) in mine and "_SUCCESS" not in files]
     for names in stale:

@@ -6,7 +6,7 @@ import math
 
 import duckdb
 
-TABLES = ["registry_members", "registry_snapshots", "fin_statements"]
+TABLES = ["registry_members", "registry_snapshots", "fin_statements", "support_measures"]
 
 
 def duck_rows(sql: str, data_dir: str, extra_views: dict | None = None) -> tuple[list[str], list[tuple]]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from firmpanel.operators import counts, linkage, panel, presence, quality, statements
+from firmpanel.operators import counts, linkage, panel, presence, quality, statements, support
 from firmpanel.plans import queries
 from firmpanel.plans.jobs import CONFORM_SNAPSHOTS_SQL
 from firmpanel.sources.tables import read_table
@@ -19,6 +19,10 @@ def _stat(spark, d):
     return read_table(spark, d, "fin_statements")
 
 
+def _measures(spark, d):
+    return read_table(spark, d, "support_measures")
+
+
 CASES = {
     "firm_year": (lambda s, d: panel.firm_year(_snap(s, d)), panel.FIRM_YEAR_SQL),
     "panel_lags": (lambda s, d: panel.panel_lags(panel.firm_year(_snap(s, d))), panel.PANEL_LAGS_SQL),
@@ -71,6 +75,9 @@ CASES = {
                                   linkage.FIRM_YEAR_WITH_STATEMENTS_SQL),
     "stability_by_category": (lambda s, d: linkage.stability_by_category(panel.firm_year(_snap(s, d)), _stat(s, d)),
                               linkage.STABILITY_BY_CATEGORY_SQL),
+    "support_panel": (lambda s, d: support.support_panel(panel.firm_year(_snap(s, d)), _stat(s, d), _measures(s, d)), support.SUPPORT_PANEL_SQL),
+    "register_state_at_support": (lambda s, d: support.register_state_at_support(_snap(s, d), _measures(s, d)),
+                                  support.REGISTER_STATE_AT_SUPPORT_SQL),
 }
 
 

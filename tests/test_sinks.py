@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from firmpanel.operators import quality
 from firmpanel.plans import jobs
 from firmpanel.sources.tables import read_table
 from xml_fixtures import T0, doc, member_body, members_frame
@@ -110,3 +111,37 @@ def test_partitioned_write_without_adaptive_execution(spark, data_root, tmp_path
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert got == _snapshot(statements.select_cohort(st, [2019, 2020]))
+
+
+def _contents(df):
+    return sorted((tuple(r) for r in df.collect()), key=repr)
+
+
+def test_a_rerun_leaves_what_the_register_holds_now(spark, tmp_path):
+    columns = "inn string, year int, month int, inclusion_date date, region string, category string, sign_new string, sign_social string, " \
+              "headcount double, main_OKVED string, other_OKVED array<string>, license string, source_tag string"
+
+    def rows(*firms):
+        return spark.createDataFrame([(inn, year, 1, None, "77", category, "2", "2", 1.0, None, None, "2", "t") for inn, year, category in firms], columns)
+
+    before = rows(("0200000001", 2023, "9"), ("0200000002", 2024, "1"), ("0200000003", 2024, "9"))
+    corrected = rows(("0200000002", 2024, "1"), ("0200000003", 2024, "2"))
+    for snapshots in (before, corrected):
+        checked = jobs.quarantine_snapshots(spark, snapshots, str(tmp_path / "valid"), str(tmp_path / "quarantine"))
+        assert _contents(checked) == _contents(quality.validate(snapshots))
+        conformed = jobs.conform_snapshots(spark, snapshots, str(tmp_path / "core"))
+        assert _contents(conformed) == _contents(snapshots.select(*conformed.columns))
+    # A run over one year leaves the others.
+    more = jobs.conform_snapshots(spark, rows(("0200000004", 2022, "1"), ("0200000005", 2024, "1")), str(tmp_path / "core"), years=[2022])
+    assert sorted(r.inn for r in more.collect()) == ["0200000002", "0200000003", "0200000004"]
+
+
+def test_years_with_different_columns_are_stacked(spark, tmp_path):
+    stored = tmp_path / "stored"
+    spark.createDataFrame([(2020, "a", 1)], "year int, inn string, month int").write.parquet(str(stored / "2020"))
+    spark.createDataFrame([("b", 2, 2021, 5, "x")], "inn string, month int, year int, headcount int, note string").write.parquet(str(stored / "2021"))
+    spark.createDataFrame([("c", 3, 2.5)], "inn string, month int, headcount double").write.parquet(str(stored / "year=2022"))
+    stacked = jobs.stack_years(spark, str(stored), str(tmp_path / "all"))
+    assert stacked.columns == ["inn", "year", "month", "headcount", "note"]
+    assert _contents(stacked) == [("a", 2020, 1, None, None), ("b", 2021, 2, 5.0, "x"), ("c", 2022, 3, 2.5, None)]
+    assert sorted(p.name for p in (tmp_path / "all").iterdir() if "=" in p.name) == ["year=2020", "year=2021", "year=2022"]
