@@ -1,13 +1,13 @@
 """Document fingerprints by winnowing, in Spark's own functions.
 
-Every run of ``GRAM`` characters gets a hash, whatever the text's length or script; white space counts as
-one space. Of each ``WINDOW`` consecutive hashes the smallest is chosen, the rightmost at ties, with its
-position. Any run of ``GRAM + WINDOW - 1`` characters that two texts share therefore leaves a common hash
-in both fingerprints.
-
-A chosen hash and its position share one 64-bit number: 40 bits of hash above 24 bits that count down
-with the position, so that the plain minimum prefers the right one. The window is a power of two: its
-minima are then built by doubling, with each value used once per round.
+Every run of ``GRAM`` characters gets a hash, whatever the text's length or script; white space counts as one space.
+Of each ``WINDOW`` consecutive hashes the smallest is chosen, the rightmost at ties, with its position. Any run
+of ``GRAM + WINDOW - 1`` characters that two texts share therefore leaves a common hash in both fingerprints.
+
+A chosen hash and its position share one 64-bit number: 40 bits of hash above 24 bits that count down with the position,
+so that the plain minimum prefers the right one. The window is a power of two: its minima are then built by doubling,
+with each value used once per round. The choice in a window depends on its characters alone, so the minima of a text
+whose beginning is known from another one need not be worked out again.
 """
 
 from __future__ import annotations
@@ -17,50 +17,65 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, functions as F
 
 GRAM = 8
-WINDOW = 4
+WINDOW = 8
+# Characters that a window spans.
+REACH = GRAM + WINDOW - 1
 _PLACES = (1 << 24) - 1
-# Pieces of a text, each with the start of the next, so that every run lies in one of them. Finding a character
-# takes a walk from the start of a string, which is short in a piece.
-_PIECES = r"(?s)(?=(.{%d,%d})).{1,64}" % (GRAM, 64 + GRAM - 1)
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once however often the body names it."""
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
-def _doubled(values: Column, join: Callable[[Column, Column], Column], length: int) -> Column:
-    """``join`` over each run of ``length`` neighbours, a power of two; all values if there are fewer."""
+def _doubled(values: Column, length: int) -> Column:
+    """The least of each run of ``length`` neighbours, a power of two; all values if there are fewer."""
     def once(values: Column, span: int) -> Column:
-        pairs = F.zip_with(F.slice(values, 1, F.size(values) - span), F.slice(values, span + 1, F.size(values)), join)
+        pairs = F.zip_with(F.slice(values, 1, F.size(values) - span), F.slice(values, span + 1, F.size(values)), lambda a, b: F.least(a, b))
         return F.when(F.size(values) > span, pairs).otherwise(values)
 
     for span in (1 << i for i in range(length.bit_length() - 1)):
-        values = _let(values, lambda v: once(v, span))
+        values = let(values, lambda v: once(v, span))
     return values
 
 
+def single_spaced(text: Column) -> Column:
+    """The text with one space for each stretch of white space and none at its ends; empty for a null."""
+    return F.trim(F.regexp_replace(F.coalesce(text.cast("string"), F.lit("")), r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+", " "))
+
+
+def minima(text: Column, start: Column | int = 0) -> Column:
+    """The chosen hash of every window of a single-spaced text with its position, as an array of longs.
+
+    ``start`` is the position of the first character. An empty text has none; one with fewer than ``GRAM`` characters is
+    hashed as a whole, and one with fewer than ``WINDOW`` hashes has one or several of them.
+    """
+    grams = let(text, lambda t: F.when(F.length(t) >= GRAM, F.regexp_extract_all(t, F.lit(f"(?s)(?=(.{{{GRAM}}})).")))
+                .when(t == "", F.array().cast("array<string>")).otherwise(F.array(t)))
+    first = F.lit(_PLACES) - (F.lit(start) if isinstance(start, int) else start)
+    placed = F.transform(grams, lambda gram, i: F.shiftleft(F.xxhash64(gram), 24).bitwiseOR((first - i).bitwiseAND(F.lit(_PLACES)).cast("long")))
+    return _doubled(placed, WINDOW)
+
+
 def fingerprint(text: Column) -> Column:
-    """The chosen hashes with their positions, as an array of longs in text order.
+    """The chosen hashes of a text with their positions, as an array of longs in text order; empty for a null or blank text.
 
-    Equal texts have equal fingerprints. A null, empty or blank text has an empty one; a text with fewer
-    than ``GRAM`` characters or fewer than ``WINDOW`` hashes has at least one entry. Positions count
-    characters after white space is made single and cut off at both ends; beyond 16 million they start
-    again from 0.
+    Equal texts have equal fingerprints. Positions count characters of the single-spaced text from 0; beyond 16 million
+    they start again.
     """
-    text = F.trim(F.regexp_replace(F.coalesce(text.cast("string"), F.lit("")), r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+", " "))
+    return F.array_distinct(minima(single_spaced(text)))
 
-    def pieces(text: Column) -> Column:
-        found = F.regexp_extract_all(text, F.lit(_PIECES), F.lit(1))
-        return F.when(F.length(text) >= GRAM, found).when(text == "", F.array().cast("array<string>")).otherwise(F.array(text))
 
-    def hashes(piece: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.length(piece) - (GRAM - 1), F.lit(1)))
-        return F.transform(starts, lambda i: F.xxhash64(F.substring(piece, i, F.lit(GRAM))))
+def fingerprint_after_edit(before: Column, kept: Column, edited: Column) -> Column:
+    """The fingerprint of ``edited``, whose first ``kept`` characters are those of a text with the minima ``before``.
 
-    placed = F.transform(F.flatten(F.transform(_let(text, pieces), hashes)), lambda h, i: h.bitwiseAND(F.lit(~_PLACES)).bitwiseOR(
-        F.lit(_PLACES) - i.cast("long").bitwiseAND(F.lit(_PLACES))))
-    return F.array_distinct(_doubled(placed, lambda a, b: F.least(a, b), WINDOW))
+    Both texts are single-spaced. Only windows that reach beyond these characters are worked out.
+    """
+    known = F.greatest(kept - (REACH - 1), F.lit(0))
+    rest = minima(F.when(known > 0, F.substring(edited, known + 1, F.length(edited))).otherwise(edited), known)
+    # A rest shorter than a window is not cut into windows of its own: it has none that the known ones lack.
+    return F.array_distinct(F.concat(F.slice(before, F.lit(1), known), F.when((known == 0) | (F.length(edited) - known >= REACH), rest).otherwise(
+        F.array().cast("array<long>"))))
 
 
 def marks(prints: Column) -> Column:
@@ -69,17 +84,20 @@ def marks(prints: Column) -> Column:
                                                   (F.lit(_PLACES) - p.bitwiseAND(F.lit(_PLACES))).alias("position")))
 
 
+def distinct_hashes(prints: Column) -> Column:
+    """The hashes of a fingerprint without positions, each once."""
+    return F.array_distinct(F.transform(prints, lambda p: F.shiftright(p, 24)))
+
+
+def share_in_common(a: Column, b: Column) -> Column:
+    """The share that two arrays of distinct hashes have in common, 0 to 1; two empty ones are alike."""
+    both = F.size(F.array_intersect(a, b))
+    return let(both, lambda n: F.when(F.size(a) + F.size(b) == 0, F.lit(1.0)).otherwise(n / F.greatest(F.size(a) + F.size(b) - n, F.lit(1))))
+
+
 def likeness(a: Column, b: Column) -> Column:
     """The share of distinct hashes that two fingerprints have in common, 0 to 1; two empty ones are alike."""
-    def only_hashes(prints: Column) -> Column:
-        return F.array_distinct(F.transform(prints, lambda p: F.shiftright(p, 24)))
-    pair = F.struct(only_hashes(a).alias("a"), only_hashes(b).alias("b"))
-
-    def share(x: Column) -> Column:
-        both = F.size(F.array_intersect(x["a"], x["b"]))
-        union = F.size(x["a"]) + F.size(x["b"]) - both
-        return F.when(union == 0, F.lit(1.0)).otherwise(both / union)
-    return _let(pair, share)
+    return let(F.struct(distinct_hashes(a).alias("a"), distinct_hashes(b).alias("b")), lambda x: share_in_common(x["a"], x["b"]))
 
 
 def fingerprints(docs: DataFrame) -> DataFrame:
