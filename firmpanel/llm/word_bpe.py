@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,75 +26,101 @@ from firmpanel.llm.tables import saved
 
 TABLE_WORDS = 200_000
 LONGEST_TABLE_WORD = 48
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
 WORDS_AT_ONCE = 4096
 SLICE_BYTES = 4 << 20
 
 # Words that the tokenizer neither splits nor changes, once they are in lower case.
 _PLAIN = re.compile("[a-zà-öø-ÿ]+")
+_MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
+_LATIN_END = "[a-zÀ-ÖØ-öø-ÿ]$"
 
+WordIds = tuple[pa.StringArray, pa.ListArray]
 
-_MARKS = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
+def _tails(words: pa.StringArray, sizes: np.ndarray) -> pa.StringArray:
+    """The last ``sizes`` bytes of each word."""
+    _, offsets, data = words.buffers()
+    ends = np.frombuffer(offsets, np.int32)[words.offset + 1:words.offset + len(words) + 1].astype(np.int64)
+    bounds = np.r_[0, np.cumsum(sizes)]
+    places = np.arange(bounds[-1]) + np.repeat(ends - bounds[1:], sizes)
+    found = np.frombuffer(data, np.uint8)[places] if len(places) else np.zeros(0, np.uint8)
+    return pa.StringArray.from_buffers(len(words), pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(found))
 
-def _key(word: bytes) -> tuple[bytes, bytes]:
-    """A word in lower case without the marks after its last letter, and those marks.
+
+def split_marks(words: pa.StringArray) -> WordIds:
+    """Each word in lower case without the marks after its last letter, and those marks.
 
     The tokenizer lowers every text and never joins a letter with the marks that follow, so both parts can
     be encoded on their own. The last letter must be a Latin one; other bytes may belong to a mark. Only
     the exact spelling of a special token counts, so words like one stay as they are.
     """
-    if b"<|" in word:
-        return word, b""
-    word = word.lower()
-    stem = word.rstrip(_MARKS)
-    if len(stem) < len(word) and stem and (97 <= stem[-1] <= 122 or stem[-2:-1] == b"\xc3" and stem[-1] not in (0x97, 0xB7)):
-        return stem, word[len(stem):]
-    return word, b""
+    special = pc.match_substring(words, "<|")
+    lower = pc.ascii_lower(words)
+    stems = pc.ascii_rtrim(lower, characters=_MARKS)
+    sizes = pc.subtract(pc.binary_length(lower), pc.binary_length(stems))
+    apart = pc.and_(pc.and_(pc.greater(sizes, 0), pc.invert(special)), pc.match_substring_regex(stems, _LATIN_END))
+    marks = _tails(lower, pc.if_else(apart, sizes, 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    return pc.if_else(special, words, pc.if_else(apart, stems, lower)), marks
+
+
+def _lists(ids: Sequence[Sequence[int]]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, ids)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.fromiter(chain.from_iterable(ids), np.int32, int(ends[-1]))))
 
 
 class WordEncoder:
-    """Encodes texts by their distinct words; ids are kept as little-endian unsigned 32-bit integers."""
+    """Encodes texts by their distinct words, and remembers the words that it has met.
+
+    ``table`` holds words whose ids are known from the start.
+    """
 
-    def __init__(self, definition: str, table: dict[bytes, bytes] | None = None) -> None:
+    def __init__(self, definition: str, table: WordIds | None = None) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.merges = self.tokenizer.model
         as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.letters = {code: as_bytes.pre_tokenize_str(chr(code))[0][0] for code in range(0xDF, 0x100)}
-        self.table = {b"": b"", **(table or {})}
-        self.known = dict(self.table)
+        self.table = table or (pa.array([], pa.string()), pa.array([], pa.list_(pa.int32())))
+        self.words, self.ids = self.table
 
-    def once(self, words: list[bytes]) -> list[bytes]:
+    def once(self, words: pa.StringArray) -> pa.ListArray:
         """The ids of each word: plain words by the tokenizer's merges alone, others by all its steps."""
-        ids: list[bytes | None] = []
+        ids: list[Sequence[int]] = []
         others = []
-        for place, word in enumerate(words):
-            text = word.decode().lower()
+        for place, word in enumerate(words.to_pylist()):
+            text = word.lower()
             if _PLAIN.fullmatch(text):
-                ids.append(np.array([t.id for t in self.merges.tokenize(text.translate(self.letters))], "<u4").tobytes())
+                ids.append([t.id for t in self.merges.tokenize(text if text.isascii() else text.translate(self.letters))])
             else:
-                ids.append(None)
-                others.append(place)
+                ids.append(())
+                others.append((place, word))
         for first in range(0, len(others), WORDS_AT_ONCE):
             part = others[first:first + WORDS_AT_ONCE]
-            encoded = self.tokenizer.encode_batch_fast([words[i].decode() for i in part], add_special_tokens=False)
-            for place, found in zip(part, encoded):
-                ids[place] = np.array(found.ids, "<u4").tobytes()
-        return ids
-
-    def _distinct(self, words: list[bytes]) -> pa.ListArray:
-        """The ids of distinct words; each new one is encoded once and remembered."""
-        keys = [_key(w) for w in words]
-        parts = {k for k, _ in keys} | {mark for _, mark in keys}
-        if len(self.known) + len(parts) > len(self.table) + REMEMBERED_WORDS:
-            self.known = dict(self.table)
-        known, new = self.known, list(parts.difference(self.known))
-        known.update(zip(new, self.once(new)))
-        ids = [known[k] + known[mark] if mark else known[k] for k, mark in keys]
-        ends = np.cumsum([0, *map(len, ids)]) // 4
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+            encoded = self.tokenizer.encode_batch_fast([word for _, word in part], add_special_tokens=False)
+            for (place, _), found in zip(part, encoded):
+                ids[place] = found.ids
+        return _lists(ids)
+
+    def _places(self, words: pa.StringArray) -> pa.Array:
+        """Where each of some distinct words is among the remembered ones; new ones are encoded once and added."""
+        found = pc.index_in(words, value_set=self.words)
+        if found.null_count:
+            new = words.filter(found.is_null())
+            places = np.where(found.is_null(), len(self.words) - 1 + np.cumsum(found.is_null()), found.fill_null(0))
+            self.words, self.ids = pa.concat_arrays([self.words, new]), pa.concat_arrays([self.ids, self.once(new)])
+            return pa.array(places)
+        return found
+
+    def _distinct(self, words: pa.StringArray) -> pa.ListArray:
+        """The ids of distinct words, each made of those of its stem and of its marks."""
+        if len(self.words) > len(self.table[0]) + REMEMBERED_WORDS:
+            self.words, self.ids = self.table
+        stems, marks = (part.dictionary_encode() for part in split_marks(words))
+        places = [self._places(part.dictionary).take(part.indices).to_numpy() for part in (stems, marks)]
+        parts = self.ids.take(pa.array(np.stack(places, axis=1).ravel()))
+        return pa.ListArray.from_arrays(parts.offsets.take(pa.array(np.arange(len(words) + 1) * 2)), parts.values)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text: split into words, encode the distinct ones, take their ids by position."""
@@ -101,7 +128,7 @@ class WordEncoder:
         coded = words.flatten().dictionary_encode()
         if not len(coded):
             return pa.array([[]] * len(texts), pa.list_(pa.int32()))
-        ids = self._distinct(coded.dictionary.cast(pa.binary()).to_pylist()).take(coded.indices)
+        ids = self._distinct(coded.dictionary).take(coded.indices)
         bounds = words.offsets.to_numpy()
         return pa.ListArray.from_arrays(pa.array(ids.offsets.to_numpy()[bounds - bounds[0]]), ids.values)
 
@@ -154,8 +181,7 @@ def _round_trip(batches: Iterator[pa.RecordBatch], shared: Broadcast, pieces: Br
 def _encode_words(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
     encoder = worker_encoder(shared)
     for batch in batches:
-        words = batch.column(0).cast(pa.binary())
-        yield pa.record_batch([words, pa.array(encoder.once(words.to_pylist()), pa.binary())], names=["word", "ids"])
+        yield pa.record_batch([batch.column(0), encoder.once(batch.column(0))], names=["word", "ids"])
 
 
 def default_tokenizer() -> str:
@@ -163,7 +189,7 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-def word_table(docs: DataFrame, definition: str, size: int = TABLE_WORDS) -> dict[bytes, bytes]:
+def word_table(docs: DataFrame, definition: str, size: int = TABLE_WORDS) -> WordIds:
     """The ids of the most frequent words, at most ``size`` of them, each encoded once.
 
     Words are counted over all texts. The table takes those above the lowest power of two that fits
@@ -180,8 +206,10 @@ def word_table(docs: DataFrame, definition: str, size: int = TABLE_WORDS) -> dic
             break
         least = 1 << power
     shared = docs.sparkSession.sparkContext.broadcast((definition, None))
-    rows = counts.where(F.col("count") >= least).select("word").mapInArrow(partial(_encode_words, shared=shared), "word binary, ids binary")
-    return {bytes(r.word): bytes(r.ids) for r in rows.toLocalIterator()}
+    rows = counts.where(F.col("count") >= least).select("word").mapInArrow(partial(_encode_words, shared=shared), "word string, ids array<int>")
+    table = rows.toArrow().combine_chunks()
+    words, ids = (table.column(i).combine_chunks() if table.num_rows else pa.array([], t) for i, t in enumerate((pa.string(), pa.list_(pa.int32()))))
+    return words, ids.cast(pa.list_(pa.int32()))
 
 
 def _shared_encoder(docs: DataFrame, tokenizer_file: str | None, table_words: int) -> tuple[Broadcast, Broadcast]:
