@@ -24,9 +24,20 @@ def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     return drop_toxic(docs, fit_toxicity_model(docs, read_table(spark, data_dir, "labels")), TOXIC)
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a unique ``_row``, since ids may be missing or repeated; written, so that it stays the same."""
-    return saved(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+def free_name(docs: DataFrame, stem: str) -> str:
+    """``stem``, with as many underscores as it takes to be no column of ``docs``."""
+    while stem in docs.columns:
+        stem += "_"
+    return stem
+
+
+def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a unique number for each row, since ids may be missing or repeated, and the name of its column.
+
+    The rows are written, so that they keep their numbers.
+    """
+    name = free_name(docs, "_row")
+    return saved(docs.withColumn(name, F.monotonically_increasing_id()), "rows"), name
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -35,11 +46,11 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
     Groups share 80 % of their five-word shingles. Rows are compared by their texts alone, so a repeated
     id neither saves a copy nor costs a text of its own.
     """
-    rows = numbered(docs)
-    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("_no_id"), "doc_id", "_row"))
-    kept = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first.alias("_first")).select("_first._row")
-    return rows.join(kept, "_row", "left_semi").select(docs.columns)
+    rows, row = numbered(docs)
+    groups = near_duplicates(rows.select(F.col(row).alias("doc_id"), "text")).select(F.col("doc_id").alias(row), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", row))
+    kept = groups.join(rows.select(row, "doc_id"), row).groupBy("component_id").agg(first.alias("first")).select(f"first.{row}")
+    return rows.join(kept, row, "left_semi").select(docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -50,10 +61,10 @@ def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources come near their target sizes."""
-    rows = numbered(docs)
-    copies = mix_sources(rows, keep=("_row",)).where("copies > 0").select("_row", F.col("copies").alias("_copies"))
-    return rows.join(copies, "_row").select(
-        *docs.columns, F.explode(F.sequence(F.lit(1).cast("long"), "_copies")).alias("_copy")).drop("_copy")
+    rows, row = numbered(docs)
+    times = free_name(docs, "_copies")
+    copies = mix_sources(rows, keep=(row,)).where("copies > 0").select(row, F.sequence(F.lit(1).cast("long"), "copies").alias(times))
+    return rows.join(copies, row).withColumn(times, F.explode(times)).select(docs.columns)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ neighbours of one node are never gathered, and adaptive execution can split a no
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Observation, functions as F
 
 from firmpanel.llm.tables import saved
 
@@ -36,10 +36,28 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = saved(links.where("u != v").select(F.col("u").cast("long"), F.col("v").cast("long")).distinct(), "edges")
     before = None
     while True:
-        edges = saved(_small_star(_large_star(edges)), "edges")
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if state == before or not state[0]:
+        # The step's own write counts and sums up its links, so that no second job reads them.
+        seen = Observation()
+        edges = saved(_small_star(_large_star(edges)).observe(
+            seen, F.count("*").alias("n"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)")).alias("sum")), "edges")
+        state = seen.get
+        if state == before or not state["n"]:
             break
         before = state
     stars = edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
     return stars.union(stars.select("component", "component").distinct())
+
+
+def extended_components(components: DataFrame, links: DataFrame) -> DataFrame:
+    """``components`` of a graph, as ``connected_components`` gives them, after more ``links(u, v)`` are added to it.
+
+    Only the former components that the new links touch are searched again, each as a single node.
+    """
+    links = links.select("u", "v")
+    for end in ("u", "v"):
+        own = components.select(F.col("node").alias(end), F.col("component").alias("_c"))
+        links = links.join(own, end, "left").withColumn(end, F.coalesce("_c", end)).drop("_c")
+    joined = saved(connected_components(links), "joined")
+    nodes = components.select("node", "component").union(joined.select("node", F.col("node").alias("component"))).distinct()
+    return (nodes.join(joined.select(F.col("node").alias("component"), F.col("component").alias("_joined")), "component", "left")
+            .select("node", F.coalesce("_joined", "component").alias("component")))

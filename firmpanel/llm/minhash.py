@@ -23,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from firmpanel.llm.components import connected_components
+from firmpanel.llm.components import connected_components, extended_components
 from firmpanel.llm.tables import packed, saved, unpacked
 from firmpanel.llm.word_arrays import blocks, mix, run_hashes
 
@@ -220,8 +220,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) ->
                          .join(briefs.select("doc_id", "brief"), "doc_id")
                          .join(briefs.select(F.col("doc_id").alias("hub"), F.col("brief").alias("hub_brief")), "hub"), most), "pairs")
     families = saved(connected_components(_ends(pairs)), "families")
-    pairs = pairs.union(saved(_rest(buckets, briefs, families, most), "pairs"))
-    families = saved(connected_components(_ends(pairs)), "families")
+    rest = saved(_rest(buckets, briefs, families, most), "pairs")
+    pairs, families = pairs.union(rest), saved(extended_components(families, _ends(rest)), "families")
     texts = saved(packed(docs.where("doc_id IS NOT NULL")).join(families.select(F.col("node").alias("doc_id")), "doc_id", "left_semi"), "texts")
 
     best = pairs.groupBy("doc_id").agg(F.min("hub").alias("a"), F.min_by("hub", F.struct("differing", "hub")).alias("b"))
@@ -229,9 +229,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) ->
     links = _links(_star_tiles(stars), texts, words, threshold)
     members = families.select(F.col("node").alias("doc_id"), F.col("component").alias("family")).join(
         briefs.select("doc_id", "n_shingles"), "doc_id")
-    members = saved(_with_component(members, connected_components(links), "doc_id", "component"), "members")
-    links = links.union(_links(_family_tiles(members), texts, words, threshold))
-    components = connected_components(links)
+    components = saved(connected_components(links), "components")
+    members = saved(_with_component(members, components, "doc_id", "component"), "members")
+    components = extended_components(components, _links(_family_tiles(members), texts, words, threshold))
 
     named = classes.join(components, classes["first_id"] == components["node"], "left").select(
         "set_a", "set_b", F.coalesce("component", "first_id").alias("_component"))

@@ -28,11 +28,11 @@ from pyspark.sql import DataFrame, functions as F
 from firmpanel.llm.labelled import labelled_sample
 
 SAMPLE_ROWS = 20_000
-LEXICON_ENTRIES = 2_000
 # Letters of a word beginning; a shorter word counts as a whole, with the space after it.
 SHORTEST, LONGEST = 4, 12
 CHANCE = 1e-6
 LEAST_TEXTS = 3
+LEAST_WEIGHT = 2.0
 
 # Letters of other scripts and the Latin letter each looks like.
 HOMOGLYPHS = {"а": "a", "в": "b", "е": "e", "з": "e", "і": "i", "к": "k", "м": "m", "н": "h", "о": "o", "р": "p", "с": "c", "т": "t",
@@ -53,17 +53,20 @@ class _Folding(dict):
         if unicodedata.combining(chr(code)) or code in (0xAD, 0x200B, 0x200C, 0x200D, 0xFEFF):
             folded = None
         else:
-            folded = HOMOGLYPHS.get(char) or HOMOGLYPHS.get(base) or SUBSTITUTIONS.get(base) or (base.lower() if base.isalnum() else " ")
+            folded = HOMOGLYPHS.get(char) or HOMOGLYPHS.get(base) or (base.lower() if base.isalnum() or base in SUBSTITUTIONS else " ")
         self[code] = folded
         return folded
 
 
 _FOLDING = _Folding()
+_SUBSTITUTED = str.maketrans(SUBSTITUTIONS)
+# Words with a letter and with a digit or sign that may stand for one.
+_MIXED = re.compile(r"(?<!\S)(?=\S*[^\W\d_])[^\s013457@$]*[013457@$]\S*")
 
 
 def fold(text: str) -> str:
-    """The text in plain lower-case letters, anything else but letters and digits as spaces."""
-    return text.translate(_FOLDING)
+    """The text in plain lower-case letters, other signs as spaces; digits stand for letters only in words that have a letter."""
+    return _MIXED.sub(lambda word: word[0].translate(_SUBSTITUTED), text.translate(_FOLDING))
 
 
 @dataclass
@@ -78,7 +81,8 @@ class ToxicityModel:
     def automaton(self) -> ahocorasick.Automaton | None:
         found = ahocorasick.Automaton()
         for phrase in self.exceptions:
-            found.add_word(f" {fold(phrase)}", (len(phrase), 0.0))
+            for ending in (" ", "s "):
+                found.add_word(f" {fold(phrase)}{ending}", (len(phrase + ending), 0.0))
         for word, weight in self.weights.items():
             found.add_word(f" {word}", (len(word), weight))
         found.make_automaton()
@@ -95,7 +99,7 @@ def weight_density(text: str, automaton: ahocorasick.Automaton | None) -> float:
         if weight:
             hits[end - length] = max(weight, hits.get(end - length, 0.0))
         else:
-            safe.append((end - length, end))
+            safe.append((end - length, end - 1))
     total = sum(w for at, w in hits.items() if not any(a <= at <= b for a, b in safe))
     return float(np.log1p(100 * total / folded.count(" "))) if total else 0.0
 
@@ -104,7 +108,7 @@ def _words(text: str, exceptions: tuple[str, ...]) -> list[str]:
     """The folded words of a text without its exception phrases."""
     folded = fold(text)
     if exceptions:
-        folded = re.sub(rf"(?<!\S)(?:{'|'.join(re.escape(fold(e)) for e in exceptions)})\S*", " ", folded)
+        folded = re.sub(rf"(?<!\S)(?:{'|'.join(re.escape(fold(e)) for e in exceptions)})s?(?!\S)", " ", folded)
     return folded.split()
 
 
@@ -112,14 +116,15 @@ def _beginnings(word: str) -> list[str]:
     return [word[:n] for n in range(SHORTEST, min(len(word), LONGEST) + 1)] or [f"{word} "]
 
 
-def _count(batches: Iterator[pa.RecordBatch], only: frozenset[str] | None, exceptions: tuple[str, ...]) -> Iterator[pa.RecordBatch]:
-    """In how many texts of this task each word beginning occurs."""
-    counts: Counter = Counter()
+def _count(batches: Iterator[pa.RecordBatch], exceptions: tuple[str, ...]) -> Iterator[pa.RecordBatch]:
+    """In how many toxic and how many other texts of this task each word beginning occurs."""
+    counts: tuple[Counter, Counter] = Counter(), Counter()
     for batch in batches:
-        for text in batch.column(0).to_pylist():
-            found = {b for word in set(_words(text, exceptions)) for b in _beginnings(word)}
-            counts.update(found if only is None else found & only)
-    yield pa.record_batch([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], names=["word", "n"])
+        for label, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            counts[label].update({b for word in set(_words(text, exceptions)) for b in _beginnings(word)})
+    for label, own in enumerate(counts):
+        n, none = pa.array(list(own.values()), pa.int64()), pa.array(np.zeros(len(own), np.int64))
+        yield pa.record_batch([pa.array(list(own), pa.string()), *((n, none) if label else (none, n))], names=["word", "toxic", "clean"])
 
 
 def _densities(batches: Iterator[pa.RecordBatch], model: ToxicityModel) -> Iterator[pa.RecordBatch]:
@@ -141,7 +146,7 @@ def _weight(toxic: int, clean: int, n_toxic: int, n_clean: int) -> float:
     """The logarithm of the ratio of rates in toxic and in clean texts; 0 if it is small or due to chance."""
     weight = np.log((max(0, toxic) + 0.5) / (n_toxic + 1)) - np.log((max(0, clean) + 0.5) / (n_clean + 1))
     share = (n_toxic + 1) / (n_toxic + n_clean + 2)
-    return 0.0 if weight <= 2 or _by_chance(max(0, toxic), max(0, clean), share) else float(weight)
+    return 0.0 if weight <= LEAST_WEIGHT or _by_chance(max(0, toxic), max(0, clean), share) else float(weight)
 
 
 def _marks(toxic: dict[str, int], clean: dict[str, int], n_toxic: int, n_clean: int) -> dict[str, float]:
@@ -192,27 +197,27 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, label: str = "toxic",
     n_clean, n_toxic = sizes.get(0, 0), sizes.get(1, 0)
     share = (n_toxic + 1) / (n_toxic + n_clean + 2)
 
-    def counted(value: int, only: frozenset[str] | None, least: int) -> dict[str, int]:
-        found = rows.where(F.col("label") == value).select("text").mapInArrow(partial(_count, only=only, exceptions=exceptions), "word string, n long")
-        found = found.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-        return {r.word: r.n for r in found.orderBy(F.desc("n"), "word").limit(50 * LEXICON_ENTRIES).collect()}
-
-    toxic = counted(1, None, LEAST_TEXTS)
-    clean = counted(0, frozenset(toxic), 1)
+    counts = rows.select("label", "text").mapInArrow(partial(_count, exceptions=exceptions), "word string, toxic long, clean long")
+    counts = counts.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).where(F.col("toxic") >= LEAST_TEXTS)
+    # Only beginnings that are frequent enough in toxic texts for a weight come to the Spark driver.
+    ratio = (F.col("toxic") + 0.5) * (n_clean + 1) / ((F.col("clean") + 0.5) * (n_toxic + 1))
+    found = counts.where(ratio > float(np.exp(LEAST_WEIGHT)) * (1 - 1e-9)).toArrow()
+    words = found.column(0).to_pylist()
+    toxic, clean = (dict(zip(words, found.column(i).to_pylist())) for i in (1, 2))
     weights = _marks(toxic, clean, n_toxic, n_clean)
     settings = rows.where("label = 1").select("text").mapInArrow(
         partial(_settings, only=frozenset(weights), exceptions=exceptions), "word string, after string")
     varied = settings.groupBy("word").agg(F.count_distinct("after").alias("n")).collect()
-    entries = sorted((r.word for r in varied if not _by_chance(r.n, clean.get(r.word, 0), share)), key=lambda w: (-toxic[w], w))[:LEXICON_ENTRIES]
+    entries = sorted((r.word for r in varied if not _by_chance(r.n, clean.get(r.word, 0), share)), key=lambda w: (-toxic[w], w))
     model = ToxicityModel({w: weights[w] for w in entries}, exceptions)
 
-    found = rows.select(F.col("label").cast("long"), "text").mapInArrow(partial(_densities, model=model), "doc_id long, density double").toPandas()
-    found = found.sort_values("density")
-    zero = found[found.density == 0]
-    some = found[found.density > 0]
-    parts = [zero, *(some.iloc[i] for i in np.array_split(np.arange(len(some)), 10) if len(i))]
-    model.density = [float(p.density.mean()) if len(p) else 0.0 for p in parts]
-    model.probability = np.maximum.accumulate([(p.doc_id.sum() + share) / (len(p) + 1) for p in parts]).tolist()
+    found = rows.select(F.col("label").cast("long"), "text").mapInArrow(partial(_densities, model=model), "doc_id long, density double").toArrow()
+    labels_found, density = (found.column(i).to_numpy() for i in (0, 1))
+    order = np.argsort(density, kind="stable")
+    some = order[density[order] > 0]
+    parts = [order[density[order] == 0], *(i for i in np.array_split(some, 10) if len(i))]
+    model.density = [float(density[p].mean()) if len(p) else 0.0 for p in parts]
+    model.probability = np.maximum.accumulate([(labels_found[p].sum() + share) / (len(p) + 1) for p in parts]).tolist()
     return model
 
 

@@ -73,6 +73,21 @@ def test_near_duplicates_match_all_pairs(docs, texts):
     assert found == {i: (len(sets[i]), component[i]) for i in sets}
 
 
+def test_components_grow_with_new_links(spark):
+    chance = random.Random(12)
+    first, more = ([(chance.randrange(90), chance.randrange(90)) for _ in range(n)] for n in (40, 25))
+    frames = [spark.createDataFrame(links, "u long, v long") for links in (first, more, first + more)]
+    grown = components.extended_components(components.connected_components(frames[0]), frames[1])
+    assert sorted(map(tuple, grown.collect())) == sorted(map(tuple, components.connected_components(frames[2]).collect()))
+
+
+def test_toxic_words_end_where_words_do_and_numbers_stay_numbers():
+    assert toxicity.fold("Th3re were 455 people, $5 4th") == "there were 455 people  $5 ath"
+    found = toxicity.ToxicityModel({"trash": 3.0, "ass": 3.0}).automaton()
+    texts = ["you trash cannot even read", "the trash cans and a trash can", "455 people", "a55", "trash can, trash"]
+    assert [toxicity.weight_density(t, found) > 0 for t in texts] == [True, False, False, True, True]
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(20, 40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (None, 3)]
     found = {r.node: r.component for r in components.connected_components(spark.createDataFrame(links, "u long, v long")).collect()}
@@ -248,3 +263,11 @@ def test_empty_tables_and_null_ids(spark, docs, empty, tmp_path):
         path = str(tmp_path / f"store-{n}")
         token_store.write_tokens(table, path, end_id=2)
         assert token_store.read_tokens(spark, path).count() == n
+
+
+def test_stages_leave_columns_with_like_names_alone(spark, tmp_path):
+    rows = [(i, f"text number {i} with some words of its own {i * 7}", "a", i, -i) for i in range(20)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string, _row long, _copies long")
+    for stage in (corpus_pipeline.without_near_duplicates, corpus_pipeline.mixed_sources):
+        found = stage(spark, table, str(tmp_path))
+        assert found.columns == table.columns and found.exceptAll(table.union(table)).count() == 0 and found.count() > 0
