@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from firmpanel.functions.aggregates import month_index, nan_to_null
+from firmpanel.schemas import SNAPSHOT_COLUMNS
 
 
 def _year_of(index: Column) -> Column:
@@ -54,6 +55,26 @@ def presence_spells(rows: DataFrame) -> DataFrame:
                          F.col("months").cast("int"))
 
 
+def fill_gaps(rows: DataFrame, max_gap: int = 3) -> DataFrame:
+    """All rows, and copies of a firm's last rows for each month of a gap of up to ``max_gap`` months in its presence.
+
+    ``filled`` marks the copies; marks that the rows already carry are kept, so filling again changes nothing. Longer gaps
+    stay open, and nothing is added before a firm's first month or after its last. Rows with a month outside 1 to 12 are
+    kept but tell nothing about presence. Gaps are found on one row per firm and month and joined back by both.
+    """
+    columns = [c for c in rows.columns if c != "filled"]
+    following = Window.partitionBy("inn").orderBy("m")
+    months = rows.where(F.col("month").between(1, 12)).select("inn", "year", "month", month_index().alias("m")).distinct()
+    gaps = months.withColumn("_gap", F.lead("m").over(following) - F.col("m") - 1).where(F.col("_gap").between(1, max_gap))
+    marked = rows.withColumn("filled", F.col("filled") if "filled" in rows.columns else F.lit(False))
+    spread = marked.join(gaps.drop("m"), ["inn", "year", "month"], "left").withColumn(
+        "_step", F.explode(F.sequence(F.lit(0), F.coalesce("_gap", F.lit(0)))))
+    added, month = F.col("_step") > 0, month_index() + F.col("_step")
+    moved = {"year": F.when(added, _year_of(month)).otherwise(F.col("year")), "month": F.when(added, _month_of(month)).otherwise(F.col("month")),
+             "filled": added | F.col("filled")}
+    return spread.withColumns(moved).select(*columns, "filled")
+
+
 def month_values(rows: DataFrame, columns: list[str]) -> DataFrame:
     """One row per ``(inn, year, month)``: the smallest non-null value of each column in that month."""
     return rows.groupBy("inn", "year", "month").agg(*[F.min(c).alias(c) for c in columns])
@@ -179,3 +200,14 @@ SELECT entry_year, CAST(count(*) AS BIGINT) AS new_firms,
        CAST(count(*) FILTER (WHERE EXISTS (SELECT 1 FROM y WHERE y.inn = n.inn AND y.year = n.entry_year + 2)) AS BIGINT) AS present_second
 FROM n GROUP BY entry_year
 """
+
+# DuckDB SQL over ``registry_snapshots``: the register with gaps of up to three months filled from the month before them.
+FILL_REGISTER_GAPS_SQL = f"""
+WITH p AS (SELECT DISTINCT inn, year * 12 + month - 1 AS m FROM registry_snapshots WHERE month BETWEEN 1 AND 12),
+g AS (SELECT inn, m, lead(m) OVER (PARTITION BY inn ORDER BY m) - m - 1 AS gap FROM p),
+t AS (SELECT inn, m, unnest(range(m + 1, m + gap + 1)) AS target FROM g WHERE gap BETWEEN 1 AND 3)
+SELECT {', '.join(SNAPSHOT_COLUMNS)}, false AS filled FROM registry_snapshots
+UNION ALL
+SELECT {', '.join({'year': 'CAST(target // 12 AS INTEGER)', 'month': 'CAST(target % 12 + 1 AS INTEGER)'}.get(c, 'r.' + c) for c in SNAPSHOT_COLUMNS)}, true
+FROM registry_snapshots r JOIN t ON r.inn = t.inn AND r.month BETWEEN 1 AND 12 AND r.year * 12 + r.month - 1 = t.m
+"""

@@ -83,6 +83,49 @@ def register_state_at_support(snapshots: DataFrame, measures: DataFrame) -> Data
         F.coalesce(month_index(s["year"], s["month"]) == F.col("_month"), F.lit(False)).alias("in_register"))
 
 
+def overlapping_support(measures: DataFrame) -> DataFrame:
+    """Measures granted while earlier ones of the same firm and form still ran: their number, and the last one's end.
+
+    Equal rows are one measure. An earlier measure runs up to and including its end date; one without an end date was a
+    single act. Starts and ends are counted per firm, form and day, and summed up over the days before each decision, so
+    measures are never paired with each other and no firm's part is longer than the calendar.
+    """
+    granted = measures.where("inn IS NOT NULL").distinct()
+    keys = ["inn", "support_form"]
+    # An end on the day of the decision or before it reaches no later decision.
+    lasting = granted.where("end_date > decision_date")
+    moves = (granted.select(*keys, F.col("decision_date").alias("day"), F.lit(0).alias("change"), F.lit(None).cast("date").alias("end"))
+             .unionAll(lasting.select(*keys, "decision_date", F.lit(1), "end_date"))
+             .unionAll(lasting.select(*keys, "end_date", F.lit(-1), F.lit(None).cast("date"))))
+    days = moves.groupBy(*keys, "day").agg(F.sum("change").alias("change"), F.max("end").alias("end"))
+    before = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    running = days.select(*keys, F.col("day").alias("decision_date"), F.sum("change").over(before).alias("running"),
+                          F.max("end").over(before).alias("running_until")).where("running > 0")
+    return granted.join(running, [*keys, "decision_date"]).select(*measures.columns, "running", "running_until")
+
+
+def support_survival(statements: DataFrame, measures: DataFrame) -> DataFrame:
+    """Survival of firms by age, apart for firm-years after a firm's first support and all others.
+
+    A firm is at risk in each year from its first statement, or its creation if that is later, to its dissolution or the last
+    year of the table. It counts as supported from the year after its first support on. ``survival`` is the share that
+    outlives this age: the product of ``1 - dissolved / at_risk`` over all ages so far with a firm at risk.
+    """
+    last = statements.select(F.max("year")).scalar()
+    firms = statements.where("inn != ''").groupBy("inn").agg(
+        F.min("year").alias("first"), F.year(F.min("creation_date")).alias("created"), F.year(F.min("dissolution_date")).alias("ended"))
+    firms = firms.where("created IS NOT NULL").select(
+        "inn", "created", "ended", F.greatest("first", "created").alias("first"), F.least("ended", last).alias("last"))
+    since = measures.groupBy("inn").agg(F.year(F.min("decision_date")).alias("since"))
+    years = firms.where("first <= last").join(since, "inn", "left").select(
+        "created", "ended", "since", F.explode(F.sequence("first", "last")).alias("year"))
+    ages = years.groupBy(F.coalesce(F.col("since") < F.col("year"), F.lit(False)).alias("supported"),
+                         (F.col("year") - F.col("created")).alias("age")).agg(
+        F.count("*").alias("at_risk"), F.count_if(F.col("year") == F.col("ended")).alias("dissolved"))
+    so_far = Window.partitionBy("supported").orderBy("age").rowsBetween(Window.unboundedPreceding, 0)
+    return ages.withColumn("survival", F.product(1 - F.col("dissolved") / F.col("at_risk")).over(so_far))
+
+
 def _finite_sql(aggregate: str, value: str) -> str:
     return f"{aggregate}({value}) FILTER (WHERE isfinite({value}))"
 
@@ -111,3 +154,23 @@ SELECT e.*, s.year AS register_year, s.month AS register_month, s.category, s.re
        coalesce(s.year = year(decision_date) AND s.month = month(decision_date), false) AS in_register
 FROM e ASOF LEFT JOIN s ON e.inn = s.inn AND year(e.decision_date) * 12 + month(e.decision_date) - 1 >= s.m
 """
+
+# DuckDB SQL over ``support_measures``: each measure with the earlier ones of its firm and form that still ran.
+OVERLAPPING_SUPPORT_SQL = """
+WITH m AS (SELECT DISTINCT * FROM support_measures WHERE inn IS NOT NULL), n AS (SELECT *, row_number() OVER () AS id FROM m)
+SELECT a.* EXCLUDE (id), count(*) AS running, max(b.end_date) AS running_until
+FROM n a JOIN m b ON a.inn = b.inn AND a.support_form = b.support_form AND b.decision_date < a.decision_date AND b.end_date >= a.decision_date
+GROUP BY ALL
+"""
+
+# DuckDB SQL over the statements and ``support_measures``: firm-years at risk and dissolutions by age, before and after support.
+SUPPORT_SURVIVAL_SQL = """
+WITH f AS (SELECT inn, min(year) AS first, year(min(creation_date)) AS created, year(min(dissolution_date)) AS ended
+           FROM fin_statements WHERE inn != '' GROUP BY inn HAVING min(creation_date) IS NOT NULL),
+y AS (SELECT DISTINCT year FROM generate_series((SELECT min(year) FROM fin_statements), (SELECT max(year) FROM fin_statements)) t(year)),
+s AS (SELECT inn, min(decision_date) AS since FROM support_measures GROUP BY inn),
+a AS (SELECT coalesce(since < make_date(y.year, 1, 1), false) AS supported, CAST(y.year - created AS INTEGER) AS age, count(*) AS at_risk,
+             count(*) FILTER (WHERE y.year = ended) AS dissolved
+      FROM f JOIN y ON y.year >= first AND y.year >= created AND y.year <= coalesce(ended, y.year) LEFT JOIN s USING (inn) GROUP BY ALL)
+SELECT *, product(1 - dissolved / at_risk) OVER (PARTITION BY supported ORDER BY age) AS survival FROM a
+"""

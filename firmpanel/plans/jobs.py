@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
-from firmpanel.operators import panel, quality, registry, statements, support
+from firmpanel.operators import panel, presence, quality, registry, statements, support
 from firmpanel.plans.writes import replace_owned, subfolders, write_partitions
 from firmpanel.schemas import COHORT_COLUMNS, SNAPSHOT_COLUMNS, SNAPSHOT_CORE, SNAPSHOT_WIDE
 from firmpanel.sources.archives import read_archives
@@ -134,6 +134,16 @@ def deduplicate_snapshots(spark: SparkSession, snapshots: DataFrame, target: str
     return out.where(F.col("year").isin([int(y) for y in years])) if years is not None else out
 
 
+def fill_register_gaps(spark: SparkSession, snapshots: DataFrame, target: str, max_gap: int = 3) -> DataFrame:
+    """The register with short gaps filled, see ``operators.presence.fill_gaps``, written by year and month.
+
+    The input is only read, so ``target`` must be another dataset, whose last contents are replaced.
+    """
+    rows = presence.fill_gaps(snapshots, max_gap)
+    replace_owned(rows, target, ["year", "month"], "year", whole=True)
+    return spark.read.schema(rows.schema).parquet(target).select(*rows.columns)
+
+
 def firm_year_panel(spark: SparkSession, snapshots: DataFrame, target: str) -> DataFrame:
     """One row per firm-month, rolled up to firm-year and written by year."""
     result = panel.firm_year_panel(snapshots)

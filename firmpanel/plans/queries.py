@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from firmpanel.operators import counts, linkage, matching, models, panel, presence, quality, registry, sampling, statements, support, support_effects
+from firmpanel.operators import counts, linkage, matching, missing_totals, models, panel, presence, quality, registry, sampling, statements, support, support_effects, support_groups
 from firmpanel.plans import jobs
 from firmpanel.plans.upsert import upsert_by_archive
 from firmpanel.schemas import MEMBER_SCHEMA, SNAPSHOT_COLUMNS, SNAPSHOT_WIDE
@@ -93,6 +93,11 @@ def firm_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return _firm_years(spark, data_dir)
 
 
+def fill_register_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The register with gaps of up to three months in a firm's presence filled from its last rows, written by month."""
+    return jobs.fill_register_gaps(spark, _snapshots(spark, data_dir), fresh_dir(spark, "filled-register"))
+
+
 def firm_year_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Firm-months de-duplicated, rolled up and written by year."""
     return jobs.firm_year_panel(spark, _snapshots(spark, data_dir), fresh_dir(spark, "firm-year-panel"))
@@ -330,6 +335,11 @@ def firm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.firm_clusters(_statements(spark, data_dir), 5)[0]
 
 
+def estimate_missing_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current assets, short-term liabilities and their ratio for every cohort statement, estimated where left out."""
+    return missing_totals.estimate_missing_totals(_statements(spark, data_dir))
+
+
 # Register and statements together
 
 def okved_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -394,3 +404,23 @@ def support_effect_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The effect of first support on each stability ratio, by differences in differences with matched firms."""
     panel_df = support_panel(spark, data_dir)
     return support_effects.effect_estimate(_matched(panel_df), panel_df)
+
+
+def support_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How firms about to get their first support differ from firms that do not, per year and feature."""
+    return support_groups.balance(support_panel(spark, data_dir))
+
+
+def support_form_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change in each stability ratio after each form of support, beyond that of similar firms not yet supported."""
+    return support_groups.form_effects(support_panel(spark, data_dir), read_table(spark, data_dir, MEASURES))
+
+
+def support_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long firms stay in business, by age, before and after their first support."""
+    return support.support_survival(_statements(spark, data_dir), read_table(spark, data_dir, MEASURES))
+
+
+def overlapping_support(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Support granted while the firm's earlier support of the same form was still running."""
+    return support.overlapping_support(read_table(spark, data_dir, MEASURES))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from firmpanel.operators import counts, linkage, panel, presence, quality, statements, support
+from firmpanel.operators import counts, linkage, panel, presence, quality, statements, support, support_groups
 from firmpanel.plans import queries
 from firmpanel.plans.jobs import CONFORM_SNAPSHOTS_SQL
 from firmpanel.sources.tables import read_table
@@ -78,6 +78,11 @@ CASES = {
     "support_panel": (lambda s, d: support.support_panel(panel.firm_year(_snap(s, d)), _stat(s, d), _measures(s, d)), support.SUPPORT_PANEL_SQL),
     "register_state_at_support": (lambda s, d: support.register_state_at_support(_snap(s, d), _measures(s, d)),
                                   support.REGISTER_STATE_AT_SUPPORT_SQL),
+    "overlapping_support": (lambda s, d: support.overlapping_support(_measures(s, d)), support.OVERLAPPING_SUPPORT_SQL),
+    "support_survival": (lambda s, d: support.support_survival(_stat(s, d), _measures(s, d)), support.SUPPORT_SURVIVAL_SQL),
+    "support_balance": (queries.support_balance, support_groups.SUPPORT_BALANCE_SQL),
+    "support_form_effects": (queries.support_form_effects, support_groups.SUPPORT_FORM_EFFECTS_SQL),
+    "fill_register_gaps": (queries.fill_register_gaps, presence.FILL_REGISTER_GAPS_SQL),
 }
 
 
