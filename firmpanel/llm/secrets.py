@@ -3,7 +3,7 @@
 Known forms are found by pattern. Beyond them, every long run of key characters is a candidate. A window
 slides over it and keeps the count of each character, so that its Shannon entropy is updated with each
 step and never computed anew. Windows above the threshold of the run's character class are joined to
-spans. Runs that match an allow-list, such as UUIDs, and runs made of words and numbers are passed over.
+spans, which grow to the whole key. Runs that match an allow-list, such as UUIDs, and runs made of words and numbers are passed over.
 Words are told from random letters by their letter pairs: at least half of them are common ones.
 """
 
@@ -74,6 +74,33 @@ def suspect_range(run: str) -> tuple[int, int]:
     return parts[first].start() if first else 0, parts[last].end() if last + 1 < len(parts) else len(run)
 
 
+def whole_keys(run: str, spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """``spans`` of ``run`` grown to the ends of the keys that they lie in, joined if they meet.
+
+    A window at the end of a key may repeat some characters and fall below the threshold. A key reaches over signs such as
+    ``/`` or ``+`` up to the next plain word or number.
+    """
+    parts, grown = list(_PART.finditer(run)), []
+    plain = [_PLAIN.fullmatch(part[0]) is not None for part in parts]
+    at = 0
+    for begin, end in spans:
+        if grown and end <= grown[-1][1]:
+            continue
+        while at < len(parts) and parts[at].end() <= begin:
+            at += 1
+        first = at
+        while first and not plain[first - 1] and (not grown or parts[first - 1].end() > grown[-1][1]):
+            first -= 1
+        while at < len(parts) and (parts[at].start() < end or not plain[at]):
+            at += 1
+        begin = min(begin, parts[first].start()) if first else 0
+        end = max(end, parts[at - 1].end()) if at < len(parts) else len(run)
+        if grown and begin <= grown[-1][1]:
+            begin = grown.pop()[0]
+        grown.append((begin, end))
+    return grown
+
+
 def random_spans(text: str, window: int = WINDOW, threshold: float = 3.7) -> list[tuple[int, int]]:
     """Where windows of ``text`` have an entropy of at least ``threshold`` bits a character, joined if they meet."""
     term = [0.0, *(n * log2(n) for n in range(1, window + 1))]
@@ -106,7 +133,7 @@ def find_secrets(text: str, allowed: re.Pattern) -> list[tuple[str, int, int]]:
         if end - begin >= WINDOW:
             run, at = m[0][begin:end], m.start() + begin
             threshold = next(bits for form, bits in CLASSES if form.fullmatch(run))
-            found += [("entropy", at + a, at + b) for a, b in random_spans(run, WINDOW, threshold)]
+            found += [("entropy", at + a, at + b) for a, b in whole_keys(run, random_spans(run, WINDOW, threshold))]
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 

@@ -176,6 +176,18 @@ def test_random_letters_are_secrets_and_rules_are_not():
         assert random_strings(text) == []
 
 
+def test_random_keys_are_found_whole():
+    # Made-up keys.
+    chance = random.Random(1)
+    for letters in ("abcdefghijklmnopqrstuvwxyz0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"):
+        found = []
+        for key in ("".join(chance.choices(letters, k=40)) for _ in range(500)):
+            found += [key for text in random_strings(f"here {key} ends") if text == key]
+        assert len(found) >= 495
+    # A key reaches over signs to the next plain word.
+    assert secrets.whole_keys("plain/ab1/k9Xw2Pq7Lm4Zt8Rv1Yb6/names", [(11, 28)]) == [(6, 30)]
+
+
 def test_links_and_paths_are_no_secrets_but_keys_in_them_are():
     for text in ("https://example.com/2024/05/how-to-bake-sourdough-bread", "https://example.org/wiki/List_of_Nobel_laureates_2023",
                  "/usr/local/lib/python3/site-packages/numpy/core/tests/test_numeric.py", "https://example.com/news/world-europe-56720589"):
