@@ -14,6 +14,7 @@ from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringInd
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window, functions as F
 
+from firmpanel.operators.models import fitted
 from firmpanel.operators.running_totals import in_ranges, running_total
 from firmpanel.operators.statements import RATIOS
 from firmpanel.schemas import PLACEHOLDER_INN
@@ -69,7 +70,7 @@ def propensity_scores(panel: DataFrame, folds: int = 3) -> DataFrame:
         treated, n = sum(r.treated or 0 for r in others), sum(r.n for r in others)
         own = rows.where(F.col("fold") == fold)
         if 0 < treated < n:
-            found = _model().fit(rows.where((F.col("fold") != fold) & F.col("label").isNotNull())).transform(own)
+            found = fitted(_model(), rows.where((F.col("fold") != fold) & F.col("label").isNotNull())).transform(own)
             found = found.withColumn("score", vector_to_array("probability")[1])
         else:
             found = own.withColumn("score", F.lit(treated / n if n else 0.0).cast("double"))
