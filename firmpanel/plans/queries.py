@@ -14,7 +14,7 @@ from firmpanel.plans import jobs
 from firmpanel.plans.upsert import upsert_by_archive
 from firmpanel.schemas import MEMBER_SCHEMA, SNAPSHOT_COLUMNS, SNAPSHOT_WIDE
 from firmpanel.session import fresh_dir, saved
-from firmpanel.sources.tables import read_declared, read_table
+from firmpanel.sources.tables import files_of_table, read_declared, read_table
 from firmpanel.streaming import firm_year as firm_year_streaming
 from firmpanel.streaming import members as member_streaming
 
@@ -253,7 +253,7 @@ def upsert_firm_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def firm_year_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The firm-year table maintained by a streaming roll-up of the register."""
     out = fresh_dir(spark, "firm-year-stream")
-    stream = firm_year_streaming.snapshot_stream_from_folder(spark, data_dir, pattern=f"{SNAPSHOTS}.parquet")
+    stream = firm_year_streaming.snapshot_stream_from_folder(spark, *files_of_table(spark, data_dir, SNAPSHOTS))
     firm_year_streaming.start_firm_year_stream(spark, stream, out, available_now=True)
     return firm_year_streaming.read_firm_year_table(spark, out).select(*panel.FIRM_YEAR_COLUMNS)
 

@@ -8,6 +8,7 @@ import shutil
 from pyspark.sql import functions as F
 
 from firmpanel.operators import panel, registry
+from firmpanel.plans import queries
 from firmpanel.plans.upsert import FirmYearTable
 from firmpanel.sources.tables import read_table
 from firmpanel.streaming import firm_year as fy_stream
@@ -112,3 +113,13 @@ def test_upsert_rewrites_only_touched_parts_and_empties_them(spark, data_root, t
     assert_same_rows(_rows(table.read()), _rows(panel.firm_year(rows)))
     table.apply_archive("one", rows.where(F.lit(False)))
     assert_same_rows(_rows(table.read()), _rows(panel.firm_year(rows.where(F.col("inn") != firm))))
+
+
+def test_streams_read_a_table_of_one_file_or_of_many(spark, data_root, tmp_path):
+    rows = _few_firms(spark, data_root)
+    rows.repartition(3).write.parquet(str(tmp_path / "many" / "registry_snapshots.parquet"))
+    (tmp_path / "one").mkdir()
+    _land(rows, str(tmp_path / "one"), "registry_snapshots")
+    expected = _rows(panel.firm_year(rows))
+    for folder in ("one", "many"):
+        assert_same_rows(_rows(queries.firm_year_stream(spark, str(tmp_path / folder))), expected)
