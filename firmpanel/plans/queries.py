@@ -81,7 +81,7 @@ def late_member_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def registry_member_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The member table read as a stream and ingested continuously; returns the rows written."""
     out = fresh_dir(spark, "member-stream")
-    stream = member_streaming.member_stream_from_folder(spark, data_dir, pattern=f"{MEMBERS}.parquet")
+    stream = member_streaming.member_stream_from_folder(spark, *files_of_table(spark, data_dir, MEMBERS))
     member_streaming.start_member_stream(spark, stream, out, available_now=True)
     return member_streaming.read_stream_rows(spark, out)
 

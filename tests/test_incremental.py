@@ -14,6 +14,7 @@ from firmpanel.sources.tables import read_table
 from firmpanel.streaming import firm_year as fy_stream
 from firmpanel.streaming import members as member_stream
 from support import assert_same_rows
+from xml_fixtures import T0, doc, member_body, members_frame
 
 
 def _rows(df):
@@ -123,3 +124,10 @@ def test_streams_read_a_table_of_one_file_or_of_many(spark, data_root, tmp_path)
     expected = _rows(panel.firm_year(rows))
     for folder in ("one", "many"):
         assert_same_rows(_rows(queries.firm_year_stream(spark, str(tmp_path / folder))), expected)
+
+
+def test_member_stream_reads_a_table_of_many_files(spark, tmp_path):
+    rows = members_frame(spark, [("data-10012024-x.zip", f"m{i}.xml", T0, member_body(doc(inn=f"020000000{i}"))) for i in range(3)])
+    rows.repartition(3).write.parquet(str(tmp_path / "registry_members.parquet"))
+    expected = registry.accepted_rows(registry.member_outcomes(rows)).select(*member_stream.INGEST_COLUMNS)
+    assert_same_rows(_rows(queries.registry_member_stream(spark, str(tmp_path))), _rows(expected))
