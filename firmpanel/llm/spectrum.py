@@ -4,7 +4,7 @@ The axis is cut into intervals that hold a few eigenvalues each. How many lie ab
 pivots of the shifted matrix (its inertia), taken from its tridiagonal form. For each interval, an integral of the
 shifted inverses around a circle through its ends leaves only the vectors of the eigenvalues inside; it is summed over a
 few complex points. A small eigenvalue problem in the space that these vectors span gives the pairs, and the steps repeat
-until they are exact. The number found must equal the number counted, so none is missed.
+until they are exact. Eigenvalues just outside the circle slow this down; the space is then widened. The number found must equal the number counted, so none is missed.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ MOST_IN_INTERVAL = 8
 POINTS = 12
 LEAST = 1e-11
 STEPS = 40
+EXACT = 1e-13
 
 
 def _tridiagonal(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -79,22 +80,28 @@ def _pairs_between(matrix: np.ndarray, low: float, high: float, count: int) -> t
     turns = np.exp(-0.5j * np.pi * (nodes - 1))
     shifted = (middle + radius * turns)[:, None, None] * np.eye(size) - matrix
     width = min(size, count + max(4, count // 2))
-    space = np.random.default_rng(7).standard_normal((size, width))
-    best = None
-    for _ in range(STEPS):
-        solved = np.linalg.solve(shifted, np.broadcast_to(space.astype(complex), (POINTS, *space.shape)))
-        space = np.linalg.qr(np.einsum("p,pij->ij", 0.5 * radius * weights * turns, solved).real)[0]
-        values, turn = np.linalg.eigh(space.T @ matrix @ space)
-        space = space @ turn
-        inside = (values > low) & (values <= high)
-        if np.count_nonzero(inside) == count:
-            error = np.abs(matrix @ space[:, inside] - space[:, inside] * values[inside]).max()
-            if best is not None and error >= best[0] / 2:
-                break
-            best = error, values[inside], space[:, inside]
-    if best is None or best[0] > 1e-9 * scale * size:
-        raise ArithmeticError(f"{count} eigenvalues lie between {low} and {high}, but their vectors were not found")
-    return best[1], best[2]
+    random = np.random.default_rng(7)
+    space = random.standard_normal((size, width))
+    while True:
+        best = None
+        for _ in range(STEPS):
+            solved = np.linalg.solve(shifted, np.broadcast_to(space.astype(complex), (POINTS, *space.shape)))
+            space = np.linalg.qr(np.einsum("p,pij->ij", 0.5 * radius * weights * turns, solved).real)[0]
+            values, turn = np.linalg.eigh(space.T @ matrix @ space)
+            space = space @ turn
+            inside = (values > low) & (values <= high)
+            if np.count_nonzero(inside) == count:
+                error = np.abs(matrix @ space[:, inside] - space[:, inside] * values[inside]).max()
+                if best is not None and error >= best[0] / 2:
+                    break
+                best = error, values[inside], space[:, inside]
+        if best is not None and best[0] <= EXACT * scale * size:
+            return best[1], best[2]
+        if width == size:
+            raise ArithmeticError(f"{count} eigenvalues lie between {low} and {high}, but their vectors were not found")
+        # Eigenvalues just outside the circle fade slowly. A wider space holds their vectors too, at last those of all.
+        more = min(size, 2 * width) - width
+        space, width = np.concatenate([space, random.standard_normal((size, more))], axis=1), width + more
 
 
 def largest_pairs(matrix: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:

@@ -110,6 +110,18 @@ def test_eigenvalues_are_complete(scales):
     assert np.abs(matrix @ vectors - vectors * values).max(initial=0) < 1e-12
 
 
+@pytest.mark.parametrize("seed", range(6))
+def test_crowded_eigenvalues_are_found(seed):
+    chance = np.random.default_rng(seed)
+    turn = np.linalg.qr(chance.standard_normal((64, 64)))[0]
+    scales = np.r_[10 + 100 * chance.random(9), 1 + 1e-3 * chance.random(55)]
+    matrix = (turn * scales) @ turn.T
+    matrix = (matrix + matrix.T) / 2
+    values, vectors = spectrum.largest_pairs(matrix, 32)
+    assert np.allclose(values, np.sort(scales)[:-33:-1], rtol=1e-12)
+    assert np.abs(matrix @ vectors - vectors * values).max() < 1e-11
+
+
 def test_whitened_values_match_a_full_decomposition(spark):
     chance = np.random.default_rng(5)
     vectors = (chance.standard_normal((300, 6)) @ chance.standard_normal((6, 6))).astype(np.float32)
