@@ -42,21 +42,32 @@ _ARROW_RECORD = pa.struct(
 )
 
 
+# Bodies whose records a task holds at a time. Records take several times the memory of their XML.
+PARSED_BYTES = 4 << 20
+
+
+def _parsed(members: pa.RecordBatch, found: list[tuple[list[dict] | None, str | None]]) -> pa.RecordBatch:
+    """The members with what ``read_records`` found in each."""
+    return pa.RecordBatch.from_arrays(
+        [members.column("archive"), members.column("member"), members.column("received_at"),
+         pa.array([records is not None for records, _ in found], pa.bool_()),
+         pa.array([error for _, error in found], pa.string()),
+         pa.array([records for records, _ in found], pa.list_(_ARROW_RECORD))],
+        names=["archive", "member", "received_at", "parsed", "error", "records"],
+    )
+
+
 def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Parse member by member; records leave once ``PARSED_BYTES`` of bodies are read, however large a batch is."""
     for batch in batches:
-        bodies = batch.column("body").to_pylist()
-        parsed, errors, records = [], [], []
-        for body in bodies:
-            recs, err = read_records(body if body is not None else b"")
-            parsed.append(recs is not None)
-            errors.append(err)
-            records.append(recs)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("archive"), batch.column("member"), batch.column("received_at"),
-             pa.array(parsed, pa.bool_()), pa.array(errors, pa.string()),
-             pa.array(records, pa.list_(_ARROW_RECORD))],
-            names=["archive", "member", "received_at", "parsed", "error", "records"],
-        )
+        start, size, found = 0, 0, []
+        for end, value in enumerate(batch.column("body"), 1):
+            body = value.as_py() or b""
+            found.append(read_records(body))
+            size += len(body)
+            if size >= PARSED_BYTES or end == len(batch):
+                yield _parsed(batch.slice(start, end - start), found)
+                start, size, found = end, 0, []
 
 
 def parse_members(members: DataFrame, parse_tasks: int | None = None) -> DataFrame:

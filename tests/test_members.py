@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
 import pytest
 
 from firmpanel.operators import registry
+from firmpanel.sources import members
 from xml_fixtures import T0, doc, member_body, members_frame
 
 ARCHIVE = "data-10012024-structure-10082018.zip"
@@ -126,3 +128,16 @@ def test_late_member_scan_skips_bodies(spark, data_root):
     plan = registry.late_members(read_table(spark, f"{data_root}/sf0.001", "registry_members"))._jdf \
         .queryExecution().executedPlan().toString()
     assert "body" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_records_leave_a_task_before_a_large_batch_is_parsed_whole(monkeypatch):
+    bodies = [member_body(*[doc(inn=f"02000000{i:02d}")] * 20) for i in range(10)] + [None]
+    names = pa.array([f"m{i}.xml" for i in range(11)])
+    batch = pa.record_batch([names, names, pa.array([T0] * 11, pa.timestamp("us")), pa.array(bodies, pa.binary())],
+                            names=["archive", "member", "received_at", "body"])
+    monkeypatch.setattr(members, "PARSED_BYTES", 2 * len(bodies[0]))
+    found = list(members._parse_batches(iter([batch])))
+    assert [len(b) for b in found] == [2, 2, 2, 2, 2, 1]
+    rows = pa.Table.from_batches(found).to_pylist()
+    assert [r["member"] for r in rows] == names.to_pylist() and [r["parsed"] for r in rows] == [True] * 10 + [False]
+    assert [{x["inn"] for x in r["records"]} for r in rows[:10]] == [{f"02000000{i:02d}"} for i in range(10)]
