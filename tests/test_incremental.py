@@ -116,6 +116,27 @@ def test_upsert_rewrites_only_touched_parts_and_empties_them(spark, data_root, t
     assert_same_rows(_rows(table.read()), _rows(panel.firm_year(rows.where(F.col("inn") != firm))))
 
 
+def test_upsert_merges_without_shuffling_the_rows_delivered_before(spark, data_root, tmp_path, monkeypatch):
+    rows = _few_firms(spark, data_root).where("year = 2023")
+    firm = rows.where("inn != '0000000000'").first().inn
+    # Made up for the test: one firm loses its id.
+    rows = rows.withColumn("inn", F.when(F.col("inn") != firm, F.col("inn")))
+    tags = sorted(r[0] for r in rows.select("source_tag").distinct().collect())[:3]
+    table, plans = FirmYearTable(spark, str(tmp_path / "t"), parts=2), []
+    replace = table._replace
+
+    def watched(name, df):
+        if name == table.firm_years:
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        replace(name, df)
+
+    monkeypatch.setattr(table, "_replace", watched)
+    for tag in tags:
+        table.apply_archive(tag, rows.where(F.col("source_tag") == tag))
+    assert len(plans) == 3 and not any("Exchange hashpartitioning" in p for p in plans)
+    assert_same_rows(_rows(table.read()), _rows(panel.firm_year(rows.where(F.col("source_tag").isin(tags)))))
+
+
 def test_streams_read_a_table_of_one_file_or_of_many(spark, data_root, tmp_path):
     rows = _few_firms(spark, data_root)
     rows.repartition(3).write.parquet(str(tmp_path / "many" / "registry_snapshots.parquet"))
