@@ -9,9 +9,11 @@ records together lets later steps accept or reject a member as a whole with ``ex
 
 from __future__ import annotations
 
+from itertools import accumulate, islice
 from typing import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F, types as T
 
 from firmpanel.sources.xml_records import RECORD_FIELDS, read_records
@@ -42,17 +44,30 @@ _ARROW_RECORD = pa.struct(
 )
 
 
-# Bodies whose records a task holds at a time. Records take several times the memory of their XML.
+# Bodies whose records a task holds at a time.
 PARSED_BYTES = 4 << 20
 
+# Records held as Python objects, which take several times the memory of their XML, before they become Arrow columns.
+RECORDS_AT_ONCE = 1000
 
-def _parsed(members: pa.RecordBatch, found: list[tuple[list[dict] | None, str | None]]) -> pa.RecordBatch:
+
+def _columns(records: Iterator[dict]) -> pa.ChunkedArray:
+    """The records of one member in Arrow's compact form."""
+    pieces = [pa.array(piece, _ARROW_RECORD) for piece in iter(lambda: list(islice(records, RECORDS_AT_ONCE)), [])]
+    return pa.chunked_array(pieces, _ARROW_RECORD)
+
+
+def _parsed(members: pa.RecordBatch, found: list[tuple[pa.ChunkedArray | None, str | None]]) -> pa.RecordBatch:
     """The members with what ``read_records`` found in each."""
+    ends = list(accumulate((len(records or ()) for records, _ in found), initial=0))
+    pieces = [piece for records, _ in found if records is not None for piece in records.chunks]
+    values = pa.concat_arrays(pieces) if pieces else pa.array([], _ARROW_RECORD)
+    unread = pa.array([records is None for records, _ in found], pa.bool_())
     return pa.RecordBatch.from_arrays(
         [members.column("archive"), members.column("member"), members.column("received_at"),
-         pa.array([records is not None for records, _ in found], pa.bool_()),
+         pc.invert(unread),
          pa.array([error for _, error in found], pa.string()),
-         pa.array([records for records, _ in found], pa.list_(_ARROW_RECORD))],
+         pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values, pa.list_(_ARROW_RECORD), mask=unread)],
         names=["archive", "member", "received_at", "parsed", "error", "records"],
     )
 
@@ -62,12 +77,13 @@ def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         start, size, found = 0, 0, []
         for end, value in enumerate(batch.column("body"), 1):
-            body = value.as_py() or b""
-            found.append(read_records(body))
-            size += len(body)
+            body = pa.BufferReader(value.as_buffer() or b"")
+            found.append(read_records(body, _columns))
+            size += body.size()
             if size >= PARSED_BYTES or end == len(batch):
                 yield _parsed(batch.slice(start, end - start), found)
                 start, size, found = end, 0, []
+                pa.default_memory_pool().release_unused()
 
 
 def parse_members(members: DataFrame, parse_tasks: int | None = None) -> DataFrame:
