@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F, types as T
 
+from firmpanel.session import in_small_batches
 from firmpanel.sources.xml_records import RECORD_FIELDS, read_records
 
 RECORD_SCHEMA = T.StructType(
@@ -97,4 +98,4 @@ def parse_members(members: DataFrame, parse_tasks: int | None = None) -> DataFra
     parse_tasks = parse_tasks or int(members.sparkSession.conf.get("firmpanel.parse.tasks", "0"))
     if parse_tasks and not rows.isStreaming:
         rows = rows.repartition(parse_tasks, "archive", "member")
-    return rows.mapInArrow(_parse_batches, PARSED_MEMBER_SCHEMA)
+    return in_small_batches(rows).mapInArrow(_parse_batches, PARSED_MEMBER_SCHEMA)

@@ -156,6 +156,18 @@ def test_a_large_member_is_parsed_in_little_memory():
     assert [r["inn"] for r in found[0].column("records")[0].as_py()] == [f"{i:010d}" for i in range(20_000)]
 
 
+def test_members_reach_the_parser_in_small_batches(spark, monkeypatch):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch([*(batch.column(i).slice(0, 1) for i in range(3)), pa.array([True]), pa.array([str(batch.column(3).nbytes)]),
+                                   pa.nulls(1, pa.list_(members._ARROW_RECORD))], names=members.PARSED_MEMBER_SCHEMA.names)
+
+    monkeypatch.setattr(members, "_parse_batches", sizes)
+    frame = members_frame(spark.newSession(), [(ARCHIVE, f"m{i}.xml", T0, bytes(1 << 20)) for i in range(20)]).coalesce(1)
+    found = [int(r.error) for r in members.parse_members(frame).collect()]
+    assert sum(found) >= 20 << 20 and max(found) < 6 << 20
+
+
 def test_only_elements_below_the_root_are_records():
     # Made up for the test: a root that has the name of a record and holds two.
     root = "<Документ ВидСубМСП='9'><Документ ВидСубМСП='1'/><Документ ВидСубМСП='2'/></Документ>"
