@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from firmpanel.llm.components import connected_components, extended_components
 from firmpanel.llm.tables import packed, saved, unpacked
 from firmpanel.llm.word_arrays import blocks, mix, run_hashes
+from firmpanel.session import in_small_batches
 
 HASHES = 256
 MISS = 1e-4
@@ -202,7 +203,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) ->
     graph. A row without an id is kept, with a null component. Other columns are ignored.
     """
     rows = band_rows(threshold)
-    sketches = saved(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+    sketches = saved(in_small_batches(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         partial(_sketch, words=words, rows=rows),
         "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, brief array<long>"), "sketches")
     filled = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")

@@ -18,6 +18,8 @@ from math import log2
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from firmpanel.session import in_small_batches
+
 KINDS = ("assign", "access", "hex", "entropy")
 WINDOW = 20
 
@@ -153,7 +155,7 @@ def scan_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED) -> DataFra
     several. ``allowed`` patterns suppress the last kind only. A null or empty text has none. Rows are
     taken one by one; other columns are ignored.
     """
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+    return in_small_batches(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         partial(_find, allowed=allowed), "doc_id long, secrets array<struct<kind: string, start: int, end: int>>")
 
 
@@ -173,5 +175,5 @@ def _mask(batches: Iterator[pa.RecordBatch], allowed: tuple[str, ...], column: s
 
 def mask_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED) -> DataFrame:
     """``docs`` with ``[secret]`` in place of every secret in ``text``; all other columns stay."""
-    return docs.withColumn("text", F.col("text").cast("string")).mapInArrow(
+    return in_small_batches(docs).withColumn("text", F.col("text").cast("string")).mapInArrow(
         partial(_mask, allowed=allowed, column="text"), docs.withColumn("text", F.col("text").cast("string")).schema)

@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from firmpanel.llm.labelled import labelled_sample
+from firmpanel.session import in_small_batches
 
 SAMPLE_ROWS = 20_000
 # Letters of a word beginning; a shorter word counts as a whole, with the space after it.
@@ -192,7 +193,7 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, label: str = "toxic",
     An entry must stand in so many settings that chance would hardly put them all in toxic texts. Without
     toxic texts the lexicon is empty and every score the same.
     """
-    rows = labelled_sample(docs, labels, label, sample)
+    rows = labelled_sample(in_small_batches(docs), labels, label, sample)
     sizes = {r.label: r["count"] for r in rows.groupBy("label").count().collect()}
     n_clean, n_toxic = sizes.get(0, 0), sizes.get(1, 0)
     share = (n_toxic + 1) / (n_toxic + n_clean + 2)
@@ -241,7 +242,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     A null or empty text has no hits and the lowest score. Rows are taken one by one; other columns are
     ignored.
     """
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+    return in_small_batches(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         partial(_score, model=model), "doc_id long, score double")
 
 
@@ -253,5 +254,5 @@ def _drop(batches: Iterator[pa.RecordBatch], model: ToxicityModel, threshold: fl
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
     """The rows of ``docs`` whose ``text`` scores below ``threshold``, with all their columns."""
-    docs = docs.withColumn("text", F.col("text").cast("string"))
+    docs = in_small_batches(docs).withColumn("text", F.col("text").cast("string"))
     return docs.mapInArrow(partial(_drop, model=model, threshold=threshold), docs.schema)

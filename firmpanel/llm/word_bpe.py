@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from firmpanel.llm.tables import saved
+from firmpanel.session import in_small_batches
 
 TABLE_WORDS = 200_000
 LONGEST_TABLE_WORD = 48
@@ -230,7 +231,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str | None = None, table_words
     are ignored.
     """
     shared, _ = _shared_encoder(docs, tokenizer_file, table_words)
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+    return in_small_batches(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         partial(_encode, shared=shared), "doc_id long, ids array<int>")
 
 
@@ -240,11 +241,11 @@ def decode_ids(encoded: DataFrame, tokenizer_file: str | None = None) -> DataFra
     Each id is joined to its piece in the vocabulary. No ids, or null, give an empty text.
     """
     _, pieces = _shared_encoder(encoded, tokenizer_file, 0)
-    return encoded.select("doc_id", "ids").mapInArrow(partial(_decode, pieces=pieces), "doc_id long, ids array<int>, text string")
+    return in_small_batches(encoded).select("doc_id", "ids").mapInArrow(partial(_decode, pieces=pieces), "doc_id long, ids array<int>, text string")
 
 
 def round_trip(docs: DataFrame, tokenizer_file: str | None = None, table_words: int = TABLE_WORDS) -> DataFrame:
     """``encode_texts`` and ``decode_ids`` in one pass: ``doc_id, ids, text`` with the decoded text."""
     shared, pieces = _shared_encoder(docs, tokenizer_file, table_words)
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+    return in_small_batches(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         partial(_round_trip, shared=shared, pieces=pieces), "doc_id long, ids array<int>, text string")

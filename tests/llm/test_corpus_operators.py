@@ -10,6 +10,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -283,3 +284,16 @@ def test_stages_leave_columns_with_like_names_alone(spark, tmp_path):
     for stage in (corpus_pipeline.without_near_duplicates, corpus_pipeline.mixed_sources):
         found = stage(spark, table, str(tmp_path))
         assert found.columns == table.columns and found.exceptAll(table.union(table)).count() == 0 and found.count() > 0
+
+
+@pytest.mark.parametrize("operator", [secrets.mask_secrets, lambda docs: toxicity.drop_toxic(docs, toxicity.ToxicityModel({}), 0.3),
+                                      lambda docs: word_bpe.encode_texts(docs, table_words=0), minhash.near_duplicates])
+def test_texts_reach_python_in_small_batches(spark, operator):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch([pa.array([batch.nbytes])], names=["size"])
+
+    docs = spark.newSession().range(0, 16, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 200_000).alias("text"))
+    operator(docs)
+    found = [r["size"] for r in docs.mapInArrow(sizes, "size long").collect()]
+    assert sum(found) >= 16_000_000 and max(found) < 6 << 20
